@@ -1,6 +1,6 @@
 """JSON expressions for app log bodies.
 
-Bodies are parsed once into a VARIANT; fields are read from it by path.
+Bodies are parsed into a VARIANT and read from it by path.
 ``try_parse_json`` gives NULL for anything that is not valid JSON, which is
 how cut-off and junk bodies are told apart from good ones.
 """
@@ -16,17 +16,6 @@ def parse_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def is_object(variant: Column) -> Column:
-    """True when the parsed body is a JSON object."""
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
-
-
-def field_text(variant: Column, name: str) -> Column:
-    """Field ``name`` as text: strings as they are, numbers as their JSON
-    text, JSON null or absent as NULL."""
-    return F.try_variant_get(variant, f"$.{name}", "string")
-
-
 def stamp_ts(body: Column, has_ts: Column, is_empty: Column, ts_ms: Column) -> Column:
     """Set the top-level ``ts`` of a flat JSON object to ``ts_ms``.
 

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import utc_date
-from shoplens.functions.json import is_object, stamp_ts
+from shoplens.functions.json import stamp_ts
 
 ROUTED = ("startup", "event")
+# A "ts" key. Bodies are flat objects and a JSON string cannot hold an
+# unescaped quote, so this finds the top-level key and nothing else.
+TS_KEY = r'"ts"\s*:'
+
 
 
 def collect_logs(classified: DataFrame) -> DataFrame:
@@ -19,11 +23,10 @@ def collect_logs(classified: DataFrame) -> DataFrame:
     body with ``ts`` set to the collector's time in epoch ms; ``topic`` is
     ``startup`` or ``event`` when the body's type is exactly that, else
     NULL (archived but not routed)."""
-    doc = F.col("doc")
-    objects = classified.where(is_object(doc))
-    has_ts = F.try_variant_get(doc, "$.ts", "variant").isNotNull()
+    objects = classified.where(F.col("rec").isNotNull())
+    has_ts = F.col("body").rlike(TS_KEY)
     is_empty = F.col("body").rlike(r"^\s*\{\s*\}\s*$")
-    typ = F.try_variant_get(doc, "$.type", "string")
+    typ = F.col("rec.type")
     return objects.select(
         "post_id",
         F.when(typ.isin(*ROUTED), typ).alias("topic"),

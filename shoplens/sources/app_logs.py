@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import epoch_millis, utc_date_of_millis, utc_hour_of_millis
-from shoplens.functions.json import field_text, is_object, parse_body
+from shoplens.functions.json import parse_body
+from shoplens.sources.tables import spread
 
 STARTUP = "startup"
 EVENT = "event"
@@ -29,23 +30,34 @@ STARTUP_COLUMNS = ["post_id", *STARTUP_FIELDS, "ts", "log_date", "log_hour"]
 EVENT_COLUMNS = ["post_id", *EVENT_FIELDS, "ts", "log_date", "log_hour"]
 
 
+# Every body field a job reads, extracted as text in one pass over the
+# parsed body: strings as they are, numbers as their JSON text, JSON null or
+# absent as NULL.
+RECORD = ("struct<type:string,mid:string,uid:string,appid:string,area:string,os:string,"
+          "ch:string,vs:string,evid:string,pgid:string,npgid:string,itemid:string>")
+
+
 def classify_posts(raw: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body), ``ts``, ``log_date``, ``log_hour``,
-    ``kind`` (``startup``, ``event`` or NULL) and ``reason`` (NULL for
-    startups and events) to raw posts. Rows are not de-duplicated."""
+    """Add ``rec`` (the body's fields, NULL when the body is not a JSON
+    object), ``ts``, ``log_date``, ``log_hour``, ``kind`` (``startup``,
+    ``event`` or NULL) and ``reason`` (NULL for startups and events) to raw
+    posts. Rows are not de-duplicated.
+
+    The body is parsed once per row. The record comes out of a generator,
+    so filters on its fields stay above it instead of being pushed down
+    into the scan, where they would parse the body again for every field
+    they read."""
     body = F.col("body")
-    doc = parse_body(body)
-    ts = epoch_millis(F.col("received_at"))
-    posts = raw.select("post_id", "collector", "received_at", "body",
-                       doc.alias("doc"), ts.alias("ts"))
-    obj = is_object(F.col("doc"))
-    typ = field_text(F.col("doc"), "type")
-    mid = field_text(F.col("doc"), "mid")
-    has_mid = mid.isNotNull() & (F.length(mid) > 0)
+    record = F.try_variant_get(parse_body(body), "$", RECORD)
+    posts = spread(raw, "post_id").select("post_id", "collector", "received_at", "body",
+                               F.explode(F.array(record)).alias("rec"),
+                               epoch_millis(F.col("received_at")).alias("ts"))
+    typ = F.col("rec.type")
+    mid = F.col("rec.mid")
     reason = (F.when(body.isNull() | (body == ""), F.lit("null_body"))
-              .when(~obj, F.lit("not_json"))
+              .when(F.col("rec").isNull(), F.lit("not_json"))
               .when(typ.isNull() | ~typ.isin(STARTUP, EVENT), F.lit("other_type"))
-              .when(~has_mid, F.lit("no_mid")))
+              .when(mid.isNull() | (F.length(mid) == 0), F.lit("no_mid")))
     return posts.select(
         "*",
         F.when(reason.isNull(), typ).alias("kind"),
@@ -59,8 +71,7 @@ def _typed(raw: DataFrame, kind: str, fields: list[str], columns: list[str],
            dedup: bool) -> DataFrame:
     posts = classify_posts(raw).where(F.col("kind") == kind)
     typed = posts.select(
-        "post_id",
-        *[field_text(F.col("doc"), name).alias(name) for name in fields],
+        "post_id", *[F.col(f"rec.{name}").alias(name) for name in fields],
         "ts", "log_date", "log_hour",
     ).select(*columns)
     return typed.dropDuplicates(["post_id"]) if dedup else typed
@@ -87,10 +98,8 @@ def activity(raw: DataFrame, dedup: bool = True) -> DataFrame:
     log_date (``evid`` is NULL for startups)."""
     posts = classify_posts(raw).where(F.col("kind").isNotNull())
     rows = posts.select(
-        "post_id", "kind",
-        field_text(F.col("doc"), "mid").alias("mid"),
-        field_text(F.col("doc"), "uid").alias("uid"),
-        F.when(F.col("kind") == EVENT, field_text(F.col("doc"), "evid")).alias("evid"),
+        "post_id", "kind", F.col("rec.mid").alias("mid"), F.col("rec.uid").alias("uid"),
+        F.when(F.col("kind") == EVENT, F.col("rec.evid")).alias("evid"),
         "ts", "log_date",
     )
     return rows.dropDuplicates(["post_id"]) if dedup else rows
@@ -109,7 +118,7 @@ def decode_rejects(raw: DataFrame, kind: str) -> DataFrame:
     Columns: post_id, received_at, reason."""
     posts = classify_posts(raw)
     cut_off = (F.col("reason") == "not_json") & F.col("body").contains(f'"{kind}"')
-    no_mid = (F.col("reason") == "no_mid") & (field_text(F.col("doc"), "type") == kind)
+    no_mid = (F.col("reason") == "no_mid") & (F.col("rec.type") == kind)
     bad = cut_off | no_mid
     return (posts.where(bad).select("post_id", "received_at", "reason")
             .dropDuplicates(["post_id"]))

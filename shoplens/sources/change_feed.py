@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import DATETIME_PATTERN
 from shoplens.functions.text import mask_phone
+from shoplens.sources.tables import spread
 
 SHOP = "shop"
 ORDER_INFO = "order_info"
@@ -41,7 +42,7 @@ def row_images(raw: DataFrame, tables: list[str], event_types: list[str],
     (change_id, row_no) once they have projected what they need.
     """
     rows_col = f"{image}_rows"
-    entries = raw.where(
+    entries = spread(raw, "change_id").where(
         (F.col("entry_type") == "ROWDATA") & (F.col("database") == database)
         & F.col("table_name").isin(*tables) & F.col("event_type").isin(*event_types))
     exploded = entries.select(
