@@ -68,19 +68,21 @@ def create_hour(create_time: F.Column) -> F.Column:
     return F.when(create_time.rlike(DATETIME_PATTERN), F.substr(create_time, F.lit(12), F.lit(2)))
 
 
-def inserted(raw: DataFrame, table: str, names: list[str]) -> DataFrame:
+def inserted(raw: DataFrame, table: str, names: list[str], dedup: bool = True) -> DataFrame:
     """Inserted rows of one shop table with their arrival, once per image:
-    change_id, row_no, arrived_at, executed_at and ``names``."""
+    change_id, row_no, arrived_at, executed_at and ``names``.
+
+    ``dedup=False`` keeps copies of re-read entries, for callers that pick
+    one version per key anyway (copies are identical)."""
     images = row_images(raw, [table], ["INSERT"])
-    return (images.select("change_id", "row_no", "arrived_at", "executed_at",
-                          *_fields(images, names))
-            .dropDuplicates(["change_id", "row_no"]))
+    rows = images.select("change_id", "row_no", "arrived_at", "executed_at", *_fields(images, names))
+    return rows.dropDuplicates(["change_id", "row_no"]) if dedup else rows
 
 
-def order_images(raw: DataFrame) -> DataFrame:
+def order_images(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Every inserted order image, typed and masked, with ``reject`` naming
     why an image cannot be stored (NULL when it can)."""
-    rows = inserted(raw, ORDER_INFO, ORDER_FIELDS)
+    rows = inserted(raw, ORDER_INFO, ORDER_FIELDS, dedup)
     ct = F.col("create_time")
     reject = (F.when(F.col("id").isNull(), F.lit("null_id"))
               .when(ct.isNull() | ~ct.rlike(DATETIME_PATTERN), F.lit("bad_create_time")))
@@ -112,7 +114,7 @@ def orders(raw: DataFrame) -> DataFrame:
     """Orders as stored: the latest good inserted image per id, by
     (arrived_at, change_id). Columns of the order record plus
     create_date, create_hour and arrived_at."""
-    good = order_images(raw).where(F.col("reject").isNull())
+    good = order_images(raw, dedup=False).where(F.col("reject").isNull())
     cols = [*ORDER_COLUMNS, "arrived_at", "change_id"]
     return latest_by_key(good, "id", cols).select("id", *[c for c in cols if c != "id"])
 
@@ -127,22 +129,22 @@ def lines(raw: DataFrame) -> DataFrame:
     """Order lines: the latest inserted image per line id by
     (arrived_at, change_id). Columns: id, order_id, sku_id, sku_name,
     img_url, order_price, sku_num, arrived_at, change_id."""
-    rows = inserted(raw, ORDER_DETAIL, LINE_FIELDS).where(F.col("id").isNotNull())
+    rows = inserted(raw, ORDER_DETAIL, LINE_FIELDS, dedup=False).where(F.col("id").isNotNull())
     cols = [*LINE_FIELDS, "arrived_at", "change_id"]
     return latest_by_key(rows, "id", cols).select("id", *[c for c in cols if c != "id"])
 
 
-def user_images(raw: DataFrame) -> DataFrame:
+def user_images(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Every inserted user image with a non-null id: change_id, row_no,
     arrived_at and the user fields."""
-    return inserted(raw, USER_INFO, USER_FIELDS).where(F.col("id").isNotNull())
+    return inserted(raw, USER_INFO, USER_FIELDS, dedup).where(F.col("id").isNotNull())
 
 
 def users(raw: DataFrame) -> DataFrame:
     """User dimension: the latest inserted image per id by
     (arrived_at, change_id); updates and deletes are ignored."""
     cols = [*USER_FIELDS]
-    return latest_by_key(user_images(raw), "id", cols).select(*USER_FIELDS)
+    return latest_by_key(user_images(raw, dedup=False), "id", cols).select(*USER_FIELDS)
 
 
 def changes(raw: DataFrame, table: str, names: list[str]) -> DataFrame:

@@ -26,6 +26,8 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     that follows runs on every core and a later de-duplication on ``key``
     finds its rows already placed. A large input keeps its file splits and
     is not shuffled here."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, key)
