@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import utc_date
-from shoplens.operators.ranking import global_rank
+from shoplens.operators.ranking import value_ranks
+from shoplens.session import cut_lineage
 from shoplens.sources.change_feed import create_date
 
 UNKNOWN = "unknown"
@@ -172,21 +173,31 @@ def rfm_values(orders: DataFrame, as_of: str) -> DataFrame:
 def buyer_rfm(orders: DataFrame, as_of: str) -> DataFrame:
     """RFM values with quintile scores 1 to 5 (5 best): score =
     1 + floor(5 (rank - 1) / buyers), ranks counted from worst to best
-    with ties taking the lowest rank."""
-    values = rfm_values(orders, as_of)
+    with ties taking the lowest rank.
+
+    The per-buyer values are materialised once in the checkpoint folder;
+    the three ranks are each computed from them and joined back."""
+    values = cut_lineage(rfm_values(orders, as_of).withColumn("_r_key", -F.col("recency_days")))
     buyers = values.agg(F.count(F.lit(1))).scalar()
-    # Worst first: largest recency, smallest frequency, smallest spend.
-    ranked = values.withColumn("_r_key", -F.col("recency_days"))
-    ranked = global_rank(ranked, "_r_key", "_r_rank")
-    ranked = global_rank(ranked, "frequency", "_f_rank")
-    ranked = global_rank(ranked, "monetary", "_m_rank")
 
-    def score(rank: str) -> F.Column:
-        return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank) - 1) / buyers)).cast("int")
+    def score(measure: str) -> DataFrame:
+        ranks = value_ranks(values, measure)
+        return ranks.select(F.col("_value").alias(measure), F.col("_rank").alias(f"_{measure}_rank"))
+
+    # Worst first: largest recency, smallest frequency, smallest spend. A
+    # buyer with no known spend ranks first, as NULL sorts first.
+    ranked = (values.join(score("_r_key"), "_r_key", "left")
+              .join(score("frequency"), "frequency", "left")
+              .join(score("monetary"), "monetary", "left"))
+
+    def quintile(rank: str) -> F.Column:
+        r = F.coalesce(F.col(rank), F.lit(1))
+        return (F.lit(1) + F.floor(F.lit(5) * (r - 1) / buyers)).cast("int")
 
     return ranked.select("user_id", F.col("recency_days").cast("int").alias("recency_days"),
-                         "frequency", "monetary", score("_r_rank").alias("r_score"),
-                         score("_f_rank").alias("f_score"), score("_m_rank").alias("m_score"))
+                         "frequency", "monetary", quintile("__r_key_rank").alias("r_score"),
+                         quintile("_frequency_rank").alias("f_score"),
+                         quintile("_monetary_rank").alias("m_score"))
 
 
 def user_level_revenue(orders: DataFrame, users: DataFrame) -> DataFrame:

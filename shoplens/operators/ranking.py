@@ -1,11 +1,19 @@
 """Exact ranks over a whole table without sorting it in one task.
 
 ``rank()`` over an unpartitioned window moves every row to a single task.
-Here the rows are range-partitioned by the ordering value (Spark samples
-the bounds), each partition ranks its own rows, and a one-row-per-partition
-table of counts turns local ranks into global ones. Equal values always
-fall in the same range partition, so ties keep the lowest rank, as
-``rank()`` does.
+Here ranks are built from counts instead:
+
+1. rows are counted per distinct value (a partial aggregate, so a value
+   held by a third of the rows costs one row per task);
+2. distinct values are cut into ``buckets`` equal-width ranges between the
+   least and greatest value, a deterministic rule, so every evaluation of
+   the plan places values alike;
+3. a window inside each bucket gives the rows of smaller values in the
+   bucket, and a window over one total per bucket gives the rows of all
+   earlier buckets;
+4. rank = 1 + rows with a smaller value, joined back by value.
+
+NULL sorts first. Equal values share the lowest rank, as ``rank()`` does.
 """
 
 from __future__ import annotations
@@ -14,19 +22,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(df: DataFrame, value: str, rank_name: str, partitions: int | None = None) -> DataFrame:
+def value_ranks(df: DataFrame, value: str, buckets: int = 1024) -> DataFrame:
+    """(_value, _rank) for every distinct non-null value of a numeric column."""
+    v = F.col(value)
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    present = counts.where(v.isNotNull())
+    bounds = present.agg(F.struct(F.min(value).cast("double").alias("lo"),
+                                  F.max(value).cast("double").alias("hi"))).scalar()
+    nulls = counts.where(v.isNull()).agg(F.coalesce(F.sum("_c"), F.lit(0))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
+    scaled = F.floor((v.cast("double") - lo) / (hi - lo) * buckets)
+    bucket = F.when(hi > lo, F.least(scaled, F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
+    placed = present.withColumn("_b", bucket)
+    before_in_bucket = F.coalesce(F.sum("_c").over(
+        Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = placed.select(value, "_b", before_in_bucket.alias("_before"))
+    totals = placed.groupBy("_b").agg(F.sum("_c").alias("_n"))
+    # At most ``buckets`` rows: the running total over buckets is small.
+    offsets = totals.select("_b", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return within.join(F.broadcast(offsets), "_b").select(
+        F.col(value).alias("_value"),
+        (F.lit(1) + nulls + F.col("_off") + F.col("_before")).cast("long").alias("_rank"))
+
+
+def global_rank(df: DataFrame, value: str, rank_name: str, buckets: int = 1024) -> DataFrame:
     """Add ``rank_name``: 1 + the number of rows with a smaller ``value``
     (ascending, NULLs first)."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n, F.col(value).asc_nulls_first())
-              .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.rank().over(Window.partitionBy("_part").orderBy(F.col(value).asc_nulls_first())))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range partition: the running total is a tiny global window.
-    offsets = sizes.select(
-        "_part", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_name, (F.col("_local") + F.col("_offset")).cast("long"))
-            .drop("_part", "_local", "_offset"))
+    ranks = value_ranks(df, value, buckets)
+    joined = df.join(ranks, df[value] == ranks["_value"], "left").drop("_value")
+    return joined.withColumn(rank_name, F.coalesce(F.col("_rank"), F.lit(1)).cast("long")).drop("_rank")
