@@ -72,6 +72,12 @@ def raw_coupon_alerts_long(spark: SparkSession, base: str) -> DataFrame:
     return raw_coupon_alerts(spark, base, 300, 60)
 
 
+def coupon_alerts_long(spark: SparkSession, base: str) -> DataFrame:
+    """Throttled alerts under the five-minute rule: 300 s windows sliding
+    by 60 s, at most one alert per device and minute."""
+    return coupon_alerts(spark, base, 300, 60)
+
+
 def coupon_alerts(spark: SparkSession, base: str, length_s: int = 30, slide_s: int = 5) -> DataFrame:
     """Coupon-abuse alerts, at most one per device and minute."""
     return alerts.coupon_alerts(app_logs.events(_posts(spark, base)), length_s, slide_s)
