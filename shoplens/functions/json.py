@@ -1,9 +1,4 @@
-"""JSON expressions for app log bodies.
-
-Bodies are parsed into a VARIANT and read from it by path.
-``try_parse_json`` gives NULL for anything that is not valid JSON, which is
-how cut-off and junk bodies are told apart from good ones.
-"""
+"""JSON expressions for app log bodies."""
 
 from __future__ import annotations
 
@@ -11,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_body(body: Column) -> Column:
-    """VARIANT of a JSON body, NULL when the text is not valid JSON."""
-    return F.try_parse_json(body)
+def parse_record(body: Column, schema: str, corrupt: str = "_corrupt") -> Column:
+    """Fields of a JSON object body as a struct of ``schema``, all text.
+
+    A body that is not a JSON object (cut off, junk, an array, a bare
+    value) leaves every field NULL and its text in the ``corrupt`` field,
+    which ``schema`` must hold; a number in a text field keeps its JSON
+    text."""
+    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt})
 
 
 def stamp_ts(body: Column, has_ts: Column, is_empty: Column, ts_ms: Column) -> Column:

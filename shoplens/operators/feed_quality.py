@@ -23,7 +23,8 @@ def collect_logs(classified: DataFrame) -> DataFrame:
     body with ``ts`` set to the collector's time in epoch ms; ``topic`` is
     ``startup`` or ``event`` when the body's type is exactly that, else
     NULL (archived but not routed)."""
-    objects = classified.where(F.col("rec").isNotNull())
+    objects = classified.where(
+        F.coalesce(~F.col("reason").isin("null_body", "not_json"), F.lit(True)))
     has_ts = F.col("body").rlike(TS_KEY)
     is_empty = F.col("body").rlike(r"^\s*\{\s*\}\s*$")
     typ = F.col("rec.type")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import epoch_millis, utc_date_of_millis, utc_hour_of_millis
-from shoplens.functions.json import parse_body
+from shoplens.functions.json import parse_record
 from shoplens.sources.tables import spread
 
 STARTUP = "startup"
@@ -31,15 +31,15 @@ EVENT_COLUMNS = ["post_id", *EVENT_FIELDS, "ts", "log_date", "log_hour"]
 
 
 # Every body field a job reads, extracted as text in one pass over the
-# parsed body: strings as they are, numbers as their JSON text, JSON null or
-# absent as NULL.
-RECORD = ("struct<type:string,mid:string,uid:string,appid:string,area:string,os:string,"
-          "ch:string,vs:string,evid:string,pgid:string,npgid:string,itemid:string>")
+# body: strings as they are, numbers as their JSON text, JSON null or absent
+# as NULL. ``_corrupt`` receives the text of a body that is not a JSON object.
+RECORD = ("type string, mid string, uid string, appid string, area string, os string, "
+          "ch string, vs string, evid string, pgid string, npgid string, itemid string, "
+          "_corrupt string")
 
 
 def classify_posts(raw: DataFrame) -> DataFrame:
-    """Add ``rec`` (the body's fields, NULL when the body is not a JSON
-    object), ``ts``, ``log_date``, ``log_hour``, ``kind`` (``startup``,
+    """Add ``rec`` (the body's fields; see ``parse_record``), ``ts``, ``log_date``, ``log_hour``, ``kind`` (``startup``,
     ``event`` or NULL) and ``reason`` (NULL for startups and events) to raw
     posts. Rows are not de-duplicated.
 
@@ -48,14 +48,15 @@ def classify_posts(raw: DataFrame) -> DataFrame:
     into the scan, where they would parse the body again for every field
     they read."""
     body = F.col("body")
-    record = F.try_variant_get(parse_body(body), "$", RECORD)
+    record = parse_record(body, RECORD)
     posts = spread(raw, "post_id").select("post_id", "collector", "received_at", "body",
-                               F.explode(F.array(record)).alias("rec"),
-                               epoch_millis(F.col("received_at")).alias("ts"))
+                                          F.explode(F.array(record)).alias("rec"),
+                                          epoch_millis(F.col("received_at")).alias("ts"))
     typ = F.col("rec.type")
     mid = F.col("rec.mid")
     reason = (F.when(body.isNull() | (body == ""), F.lit("null_body"))
-              .when(F.col("rec").isNull(), F.lit("not_json"))
+              .when(F.col("rec").isNull() | F.col("rec._corrupt").isNotNull()
+                    | ~F.rtrim(body, F.lit(" \t\r\n")).endswith("}"), F.lit("not_json"))
               .when(typ.isNull() | ~typ.isin(STARTUP, EVENT), F.lit("other_type"))
               .when(mid.isNull() | (F.length(mid) == 0), F.lit("no_mid")))
     return posts.select(
