@@ -183,23 +183,20 @@ def orphan_lines(spark: SparkSession, base: str) -> DataFrame:
     return sale_ops.orphan_lines(feed.lines(raw), any_orders)
 
 
-def _dau_inputs(spark: SparkSession, base: str):
+def _dau(spark: SparkSession, base: str) -> DataFrame:
     posts = read_table(spark, base, APP_LOG_POSTS)
-    starts = app_logs.startups(posts, dedup=False)
-    return act.first_startups(starts), starts
+    return act.first_startups(app_logs.startups(posts, dedup=False))
 
 
 def realtime_totals(spark: SparkSession, base: str, date: str = DEFAULT_DAY) -> DataFrame:
     """Active devices, new devices and order amount of one day."""
-    dau, starts = _dau_inputs(spark, base)
-    return dashboard.realtime_totals(dau, starts, order_ingest(spark, base), date)
+    return dashboard.realtime_totals(_dau(spark, base), order_ingest(spark, base), date)
 
 
 def hourly_comparison(spark: SparkSession, base: str, metric: str = "dau",
                       date: str = DEFAULT_DAY) -> DataFrame:
     """Hourly series of a metric for a day and the day before."""
-    dau, _ = _dau_inputs(spark, base)
-    return dashboard.hourly_comparison(dau, order_ingest(spark, base), metric, date)
+    return dashboard.hourly_comparison(_dau(spark, base), order_ingest(spark, base), metric, date)
 
 
 def hourly_comparison_orders(spark: SparkSession, base: str) -> DataFrame:
