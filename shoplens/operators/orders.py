@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import utc_date
-from shoplens.operators.ranking import value_ranks
+from shoplens.operators.ranking import group_quantiles, value_ranks
 from shoplens.session import cut_lineage
 from shoplens.sources.change_feed import create_date
 
@@ -124,17 +124,6 @@ def order_line_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
         (F.col("total_amount") - F.col("lines_amount")).cast("double").alias("difference"))
 
 
-def nearest_rank(values: DataFrame, group: str, value: str, fractions: dict[str, float]) -> DataFrame:
-    """Per group: count and, for each name -> p, the smallest value with at
-    least a fraction p of the group's values at or below it."""
-    order = Window.partitionBy(group).orderBy(value)
-    ranked = values.select(group, value, F.row_number().over(order).alias("_r"),
-                           F.count(F.lit(1)).over(Window.partitionBy(group)).alias("_n"))
-    picks = [F.min(F.when(F.col("_r") >= F.ceil(F.col("_n") * p), F.col(value))).alias(name)
-             for name, p in fractions.items()]
-    return ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_count"), *picks)
-
-
 def payment_latency(order_changes: DataFrame) -> DataFrame:
     """Per UTC day of the insert: paid orders and the 50th and 90th
     percentile (nearest rank) of seconds from insert to first payment."""
@@ -147,7 +136,7 @@ def payment_latency(order_changes: DataFrame) -> DataFrame:
     latency = created.join(paid, "id").select(
         utc_date(F.col("created_at")).alias("create_date"),
         ((F.unix_micros("paid_at") - F.unix_micros("created_at")) / F.lit(1e6)).alias("seconds"))
-    stats = nearest_rank(latency, "create_date", "seconds", {"p50_seconds": 0.5, "p90_seconds": 0.9})
+    stats = group_quantiles(latency, "create_date", "seconds", {"p50_seconds": 0.5, "p90_seconds": 0.9})
     return stats.select("create_date", F.col("_count").alias("paid_orders"),
                         F.col("p50_seconds").cast("double"), F.col("p90_seconds").cast("double"))
 

@@ -52,3 +52,34 @@ def global_rank(df: DataFrame, value: str, rank_name: str, buckets: int = 1024)
     ranks = value_ranks(df, value, buckets)
     joined = df.join(ranks, df[value] == ranks["_value"], "left").drop("_value")
     return joined.withColumn(rank_name, F.coalesce(F.col("_rank"), F.lit(1)).cast("long")).drop("_rank")
+
+
+def group_quantiles(df: DataFrame, group: str, value: str, fractions: dict[str, float],
+                    buckets: int = 1024) -> DataFrame:
+    """Per ``group``: the row count (``_count``) and, for each name -> p,
+    the smallest non-null ``value`` with at least a fraction p of the
+    group's values at or below it (the nearest-rank percentile).
+
+    Values are counted per (group, value), cut into equal-width buckets
+    between the group's least and greatest value, and ranked with a window
+    per (group, bucket) plus running totals over one row per bucket, so a
+    group holding a third of all rows is still spread over many tasks."""
+    v = F.col(value)
+    counts = df.where(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    per_group = counts.groupBy(group).agg(
+        F.min(value).cast("double").alias("_lo"), F.max(value).cast("double").alias("_hi"),
+        F.sum("_c").alias("_count"))
+    scaled = F.floor((v.cast("double") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets)
+    bucket = F.when(F.col("_hi") > F.col("_lo"), F.least(scaled, F.lit(buckets - 1))).otherwise(0)
+    placed = counts.join(per_group, group).withColumn("_b", bucket.cast("int"))
+    upto_in_bucket = F.sum("_c").over(
+        Window.partitionBy(group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    within = placed.select(group, "_b", value, "_count", upto_in_bucket.alias("_upto"))
+    totals = placed.groupBy(group, "_b").agg(F.sum("_c").alias("_n"))
+    offsets = totals.select(group, "_b", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_off"))
+    cumulative = within.join(offsets, [group, "_b"]).withColumn("_cum", F.col("_off") + F.col("_upto"))
+    picks = [F.min(F.when(F.col("_cum") >= F.ceil(F.col("_count") * p), v)).alias(name)
+             for name, p in fractions.items()]
+    return cumulative.groupBy(group).agg(F.first("_count").alias("_count"), *picks)
