@@ -46,10 +46,15 @@ def user_dimension(spark: SparkSession, base: str) -> DataFrame:
     return feed.users(_changes(spark, base))
 
 
+ORDER_STATE_COLUMNS = ["order_status", "user_id", "total_amount", "create_time", "operate_time",
+                       "tracking_no"]
+USER_STATE_COLUMNS = ["login_name", "user_level", "birthday", "gender"]
+
+
 def orders_current_state(spark: SparkSession, base: str) -> DataFrame:
     """Current state of every order after inserts, updates and deletes."""
-    cols = ["order_status", "user_id", "total_amount", "create_time", "operate_time", "tracking_no"]
-    changes = feed.changes(_changes(spark, base), feed.ORDER_INFO, ["id", *cols])
+    cols = ORDER_STATE_COLUMNS
+    changes = feed.changes(_changes(spark, base), feed.ORDER_INFO, ["id", *cols], dedup=False)
     state = ops.current_state(changes, cols)
     return state.withColumn("total_amount", F.col("total_amount").try_cast(feed.MONEY)).select(
         "id", *cols, "last_change_id")
@@ -57,8 +62,8 @@ def orders_current_state(spark: SparkSession, base: str) -> DataFrame:
 
 def users_current_state(spark: SparkSession, base: str) -> DataFrame:
     """Current profile of every user after inserts, updates and deletes."""
-    cols = ["login_name", "user_level", "birthday", "gender"]
-    changes = feed.changes(_changes(spark, base), feed.USER_INFO, ["id", *cols])
+    cols = USER_STATE_COLUMNS
+    changes = feed.changes(_changes(spark, base), feed.USER_INFO, ["id", *cols], dedup=False)
     return ops.current_state(changes, cols)
 
 

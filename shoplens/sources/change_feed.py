@@ -147,13 +147,13 @@ def users(raw: DataFrame) -> DataFrame:
     return latest_by_key(user_images(raw, dedup=False), "id", cols).select(*USER_FIELDS)
 
 
-def changes(raw: DataFrame, table: str, names: list[str]) -> DataFrame:
+def changes(raw: DataFrame, table: str, names: list[str], dedup: bool = True) -> DataFrame:
     """Every change to rows of one shop table, once per image: INSERT and
     UPDATE after-images and DELETE before-images, with change_id, row_no,
     event_type, executed_at, arrived_at and ``names``."""
     after = row_images(raw, [table], ["INSERT", "UPDATE"], image="after")
     before = row_images(raw, [table], ["DELETE"], image="before")
     both = after.unionByName(before)
-    return (both.select("change_id", "row_no", "event_type", "executed_at", "arrived_at",
-                        *_fields(both, names))
-            .dropDuplicates(["change_id", "row_no"]))
+    rows = both.select("change_id", "row_no", "event_type", "executed_at", "arrived_at",
+                       *_fields(both, names))
+    return rows.dropDuplicates(["change_id", "row_no"]) if dedup else rows
