@@ -14,4 +14,4 @@ inserts AS (
       AND table_name IN ('order_info', 'order_detail', 'user_info')
 ),
 maps AS (SELECT change_id, table_name, executed_at, arrived_at, row_no, map_from_entries(img) AS m FROM inserts)
-SELECT change_id, row_no::INT AS row_no, table_name AS topic, arrived_at, m AS fields FROM maps
+SELECT change_id, row_no::INT AS row_no, table_name AS topic, timezone('UTC', arrived_at) AS arrived_at, m AS fields FROM maps

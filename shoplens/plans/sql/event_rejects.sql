@@ -20,6 +20,6 @@ tagged AS (
                 WHEN coalesce(j->>'$.mid', '') = '' THEN 'no_mid' END AS reason
     FROM parsed
 )
-SELECT t.post_id, t.received_at, t.reason FROM tagged t JOIN parsed p USING (post_id)
+SELECT t.post_id, timezone('UTC', t.received_at) AS received_at, t.reason FROM tagged t JOIN parsed p USING (post_id)
 WHERE (t.reason = 'not_json' AND contains(p.body, '"event"'))
    OR (t.reason = 'no_mid' AND p.j->>'$.type' = 'event')

@@ -21,5 +21,5 @@ lines AS (
     QUALIFY row_number() OVER (PARTITION BY m['id'] ORDER BY arrived_at DESC, change_id DESC, row_no DESC) = 1
 ),
 any_orders AS (SELECT DISTINCT m['id'] AS id FROM maps WHERE table_name = 'order_info' AND m['id'] IS NOT NULL)
-SELECT id AS order_detail_id, order_id, sku_id, arrived_at FROM lines
+SELECT id AS order_detail_id, order_id, sku_id, timezone('UTC', arrived_at) AS arrived_at FROM lines
 WHERE order_id IS NULL OR order_id NOT IN (SELECT id FROM any_orders)
