@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import activity as act
 from shoplens.sources import app_logs
-from shoplens.sources.tables import APP_LOG_POSTS, read_table
+from shoplens.sources.tables import APP_LOG_POSTS, PROVINCES, read_table
 
 
 def _posts(spark: SparkSession, base: str) -> DataFrame:
@@ -60,6 +60,11 @@ def dau_by_segment(spark: SparkSession, base: str) -> DataFrame:
     return act.dau_by_segment(daily_active_devices(spark, base))
 
 
+def province_dau(spark: SparkSession, base: str) -> DataFrame:
+    """Active devices per day and province, from the first startup's area."""
+    return act.province_dau(daily_active_devices(spark, base), read_table(spark, base, PROVINCES))
+
+
 def version_adoption(spark: SparkSession, base: str) -> DataFrame:
     """Share of each day's active devices on each app version."""
     return act.version_adoption(daily_active_devices(spark, base))
