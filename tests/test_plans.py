@@ -3,6 +3,8 @@ and the keyed store prunes day folders and survives replays."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -20,7 +22,10 @@ JOBS = [device_activity.daily_active_devices, device_activity.dau_by_day, device
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode="formatted")
+    return buffer.getvalue()
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
@@ -31,7 +36,8 @@ def test_no_python_in_plans(spark, sf001, job):
 
 def test_only_needed_columns_are_read(spark, sf001):
     plan = _plan(commerce.order_ingest(spark, sf001))
-    assert "before_rows" not in plan.split("ReadSchema")[1].split("\n")[0]
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and all("before_rows" not in line for line in schemas)
 
 
 def test_keyed_table_prunes_days_and_ignores_replays(spark):
@@ -47,7 +53,7 @@ def test_keyed_table_prunes_days_and_ignores_replays(spark):
     assert live == {"a": 2, "b": 1}
     day = table.read_day(spark, "2024-01-02")
     assert [r.id for r in day.collect()] == ["b"]
-    assert "PartitionFilters: [isnotnull(day" in day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in _plan(day)
     gone = spark.createDataFrame([("b", 3, "2024-01-02", True)], "id string, v int, day string, _deleted boolean")
     table.upsert(gone, 2)
     assert {r.id for r in table.read(spark).collect()} == {"a"}
