@@ -4,9 +4,10 @@ The graph joins a device and an account whenever a post carries both. Its
 connected components are found by min-label propagation on DataFrames:
 every node starts with a label (a device its own mid, an account the least
 mid it touched) and repeatedly takes the least label among its neighbours
-until nothing changes. Each round is two joins and two partial ``min``
-aggregations over the distinct edges, and its result is checkpointed in the
-shared checkpoint folder so the plan does not grow with the rounds.
+until nothing changes. Each step is two joins and two partial ``min``
+aggregations over the distinct edges; every two steps the labels are
+checkpointed in the shared checkpoint folder, so the plan does not grow
+with the rounds.
 """
 
 from __future__ import annotations
@@ -22,21 +23,31 @@ def edges(activity: DataFrame) -> DataFrame:
     return activity.where(F.col("uid").isNotNull()).select("mid", "uid").distinct()
 
 
-def components(links: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+def _step(links: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One propagation step: devices take the least label of their
+    accounts, then accounts the least label of their devices."""
+    devices = links.join(accounts, "uid").groupBy("mid").agg(F.min("ring_id").alias("ring_id"))
+    return links.join(devices, "mid").groupBy("uid").agg(F.min("ring_id").alias("ring_id"))
+
+
+def components(links: DataFrame, max_rounds: int = 100,
+               steps_per_round: int = 2) -> tuple[DataFrame, DataFrame]:
     """Label devices and accounts with the least mid of their component.
 
+    Each round runs ``steps_per_round`` propagation steps, marks the
+    accounts whose label changed, and checkpoints the result in one job.
     Returns (device labels: mid, ring_id; account labels: uid, ring_id)."""
     links = cut_lineage(links)
     accounts = cut_lineage(links.groupBy("uid").agg(F.min("mid").alias("ring_id")))
     for _ in range(max_rounds):
-        devices = (links.join(accounts, "uid").groupBy("mid")
-                   .agg(F.min("ring_id").alias("ring_id")))
-        updated = cut_lineage(links.join(devices, "mid").groupBy("uid")
-                              .agg(F.min("ring_id").alias("ring_id")))
-        changed = (updated.join(accounts.withColumnRenamed("ring_id", "old"), "uid")
-                   .where(F.col("ring_id") != F.col("old")).limit(1).count())
-        accounts = updated
-        if changed == 0:
+        updated = accounts
+        for _ in range(steps_per_round):
+            updated = _step(links, updated)
+        marked = cut_lineage(
+            updated.join(accounts.withColumnRenamed("ring_id", "_old"), "uid")
+            .select("uid", "ring_id", (F.col("ring_id") != F.col("_old")).alias("_changed")))
+        accounts = marked.select("uid", "ring_id")
+        if marked.where(F.col("_changed")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"rings did not converge in {max_rounds} rounds")
