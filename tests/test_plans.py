@@ -9,7 +9,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens.plans import commerce, device_activity, logs, search
 from shoplens.streaming.store import KeyedTable
