@@ -156,3 +156,30 @@ def test_hourly_comparison_fills_gaps_and_checks_arguments(spark):
         dashboard.hourly_comparison(dau, orders, "gmv", "2024-03-01")
     with pytest.raises(ValueError):
         dashboard.hourly_comparison(dau, orders, "dau", "2024-02-30")
+
+
+def test_stamping_keeps_everything_but_ts(spark):
+    from shoplens.operators import feed_quality
+    ms = T0 + 123
+    bodies = {
+        1: '{"type":"event","ts":1,"mid":"m"}',
+        2: '{"type":"startup","mid":"m"}',
+        3: '{"ts":"abc","type":"x"}',
+        4: '{"ts":null}',
+        5: '{}',
+        6: '{"type":"event","mid":"m","note":"say \\"ts\\": 5"}  ',
+        7: '{"type":"EVENT","ts" : 17.5e2,"mid":"m"}',
+    }
+    posts = _posts(spark, [(i, ms, b) for i, b in bodies.items()])
+    got = {r.post_id: (r.topic, r.value) for r in
+           feed_quality.collect_logs(app_logs.classify_posts(posts)).collect()}
+    stamp = str(ms)
+    assert got == {
+        1: ("event", '{"type":"event","ts":' + stamp + ',"mid":"m"}'),
+        2: ("startup", '{"type":"startup","mid":"m","ts":' + stamp + '}'),
+        3: (None, '{"ts":' + stamp + ',"type":"x"}'),
+        4: (None, '{"ts":' + stamp + '}'),
+        5: (None, '{"ts":' + stamp + '}'),
+        6: ("event", '{"type":"event","mid":"m","note":"say \\"ts\\": 5","ts":' + stamp + '}'),
+        7: (None, '{"type":"EVENT","ts" : ' + stamp + ',"mid":"m"}'),
+    }
