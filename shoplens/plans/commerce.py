@@ -146,14 +146,14 @@ def approx_order_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return sketches.amount_quantiles(order_ingest(spark, base))
 
 
-def sales_with_arrival(spark: SparkSession, base: str) -> DataFrame:
+def _sales_with_arrival(spark: SparkSession, base: str) -> DataFrame:
     raw = _changes(spark, base)
     return sale_ops.sale_details(feed.lines(raw), feed.orders(raw), feed.user_images(raw))
 
 
 def sale_details(spark: SparkSession, base: str) -> DataFrame:
     """One sale row per order line: line, order and buyer profile."""
-    return sales_with_arrival(spark, base).select(*sale_ops.SALE_COLUMNS)
+    return _sales_with_arrival(spark, base).select(*sale_ops.SALE_COLUMNS)
 
 
 def user_ages(spark: SparkSession, base: str, as_of: str = DEFAULT_DAY) -> DataFrame:
@@ -163,17 +163,17 @@ def user_ages(spark: SparkSession, base: str, as_of: str = DEFAULT_DAY) -> DataF
 
 def sales_by_age_gender(spark: SparkSession, base: str) -> DataFrame:
     """Sale lines and revenue per day, age band and gender."""
-    return sale_ops.sales_by_age_gender(sales_with_arrival(spark, base))
+    return sale_ops.sales_by_age_gender(_sales_with_arrival(spark, base))
 
 
 def sale_rows_daily(spark: SparkSession, base: str) -> DataFrame:
     """Health of the sale join per day."""
-    return sale_ops.sale_rows_daily(sales_with_arrival(spark, base))
+    return sale_ops.sale_rows_daily(_sales_with_arrival(spark, base))
 
 
 def sku_revenue_ranking(spark: SparkSession, base: str) -> DataFrame:
     """The twenty products with the most line revenue per day."""
-    return sale_ops.sku_revenue_ranking(sales_with_arrival(spark, base))
+    return sale_ops.sku_revenue_ranking(_sales_with_arrival(spark, base))
 
 
 def sku_pairs(spark: SparkSession, base: str) -> DataFrame:
