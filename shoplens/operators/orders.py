@@ -33,13 +33,18 @@ def order_status_daily(current: DataFrame) -> DataFrame:
 
 def payment_mix(orders: DataFrame) -> DataFrame:
     """Per (create_date, payment_way): orders, amount and share of the
-    day's amount (NULL when the day's amount is 0)."""
+    day's amount (NULL when the day's amount is 0). Amounts stay decimal
+    until the share is taken, so the result does not depend on the order
+    in which partial sums are added."""
     per_way = (orders.groupBy("create_date", "payment_way")
-               .agg(F.count(F.lit(1)).alias("orders"), amount_sum().alias("amount")))
+               .agg(F.count(F.lit(1)).alias("orders"),
+                    F.coalesce(F.sum("total_amount"), F.lit(0)).alias("_amount")))
     # A handful of rows per day: the per-day window is small.
-    day_total = F.sum("amount").over(Window.partitionBy("create_date"))
-    return per_way.withColumn(
-        "share_of_amount", F.when(day_total != 0, F.col("amount") / day_total).cast("double"))
+    day_total = F.sum("_amount").over(Window.partitionBy("create_date"))
+    share = F.when(day_total != 0, F.col("_amount").cast("double") / day_total.cast("double"))
+    return per_way.select("create_date", "payment_way", "orders",
+                          F.col("_amount").cast("double").alias("amount"),
+                          share.cast("double").alias("share_of_amount"))
 
 
 # Upper bounds of the order value bands and their labels, in order.

@@ -92,7 +92,11 @@ def sales_by_age_gender(sales: DataFrame) -> DataFrame:
     return (sales.where(F.col("dt").isNotNull())
             .groupBy("dt", age_band(F.col("user_age")).alias("age_band"), gender.alias("gender"))
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.coalesce(F.sum("sku_price"), F.lit(0.0)).cast("double").alias("amount")))
+                 # Summed as decimal of the price text, so partitioning
+                 # cannot change the total.
+                 F.coalesce(F.sum(F.when(F.col("sku_price").isNotNull(),
+                                         F.col("order_price").try_cast("decimal(22,6)"))),
+                            F.lit(0)).cast("double").alias("amount")))
 
 
 def sale_rows_daily(sales: DataFrame) -> DataFrame:
