@@ -183,3 +183,34 @@ def test_stamping_keeps_everything_but_ts(spark):
         6: ("event", '{"type":"event","mid":"m","note":"say \\"ts\\": 5","ts":' + stamp + '}'),
         7: (None, '{"type":"EVENT","ts" : ' + stamp + ',"mid":"m"}'),
     }
+
+
+def _changes(spark, entries):
+    schema = ("change_id long, database string, table_name string, entry_type string, event_type string, "
+              "executed_at timestamp, before_rows array<array<struct<name:string,value:string>>>, "
+              "after_rows array<array<struct<name:string,value:string>>>, arrived_at timestamp")
+    at = dt.datetime(2024, 1, 2, 10, 0, tzinfo=dt.timezone.utc)
+    rows = [(cid, db, table, "ROWDATA", op, at, None, [[{"name": k, "value": v} for k, v in img.items()] for img in imgs], at)
+            for cid, db, table, op, imgs in entries]
+    return spark.createDataFrame(rows, schema)
+
+
+def test_change_routing_and_order_decoding(spark):
+    from shoplens.operators import feed_quality
+    from shoplens.sources import change_feed as feed
+    good = {"id": "1", "total_amount": "12.50", "consignee_tel": "13800001234", "create_time": "2024-01-02 10:00:00.0"}
+    other = {"id": "2", "total_amount": "", "consignee_tel": "12345", "create_time": "2024-01-02T10:00:00"}
+    raw = _changes(spark, [
+        (1, "shop", "order_info", "INSERT", [good, other]),
+        (2, "shop", "order_info", "UPDATE", [dict(good, order_status="1002")]),
+        (3, "shop", "payment_info", "INSERT", [{"id": "9"}]),
+        (4, "shop_archive", "order_info", "INSERT", [good]),
+        (1, "shop", "order_info", "INSERT", [good, other]),  # a re-read copy
+    ])
+    routed = feed_quality.route_changes(feed.row_images(raw, ["order_info", "order_detail", "user_info"], ["INSERT"]))
+    assert sorted((r.change_id, r.row_no, r.topic) for r in routed.collect()) == [(1, 0, "order_info"), (1, 1, "order_info")]
+    orders = {r.id: r for r in feed.orders(raw).collect()}
+    assert list(orders) == ["1"]
+    assert str(orders["1"].total_amount) == "12.50" and orders["1"].consignee_tel == "138****1234"
+    assert (orders["1"].create_date, orders["1"].create_hour) == ("2024-01-02", "10")
+    assert {(r.id, r.reason) for r in feed.order_rejects(raw).collect()} == {("2", "bad_create_time")}
