@@ -56,3 +56,6 @@ def test_keyed_table_prunes_days_and_ignores_replays(spark):
     gone = spark.createDataFrame([("b", 3, "2024-01-02", True)], "id string, v int, day string, _deleted boolean")
     table.upsert(gone, 2)
     assert {r.id for r in table.read(spark).collect()} == {"a"}
+    before = sorted(tuple(r) for r in table.read(spark).collect())
+    table.compact(spark, 3)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == before
