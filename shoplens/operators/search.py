@@ -191,7 +191,8 @@ def keyword_search_batch(requests: DataFrame, sales: DataFrame) -> DataFrame:
                            F.coalesce(valid, F.lit(False)).alias("valid"),
                            query_key(F.coalesce(F.col("keyword"), F.lit(""))).alias("qkey"))
     live = reqs.where(F.col("valid") & (F.size("qkey") > 0))
-    answers = batch_hits(live, sales)
+    # Only days someone searched need postings.
+    answers = batch_hits(live, sales.join(live.select("dt").distinct(), "dt", "left_semi"))
     joined = reqs.join(answers, ["dt", "qkey"], "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
 
@@ -212,7 +213,10 @@ def search_keyword_stats(requests: DataFrame, sales: DataFrame) -> DataFrame:
             .select(utc_date(F.col("requested_at")).alias("request_date"), "dt",
                     F.array_join(tokens(F.coalesce(F.col("keyword"), F.lit(""))), " ").alias("normalized"),
                     query_key(F.coalesce(F.col("keyword"), F.lit(""))).alias("qkey")))
-    answers = batch_hits(reqs.where(F.size("qkey") > 0), sales).select("dt", "qkey", "total")
+    live = reqs.where(F.size("qkey") > 0)
+    # Only days someone searched need postings.
+    answers = batch_hits(live, sales.join(live.select("dt").distinct(), "dt", "left_semi")).select(
+        "dt", "qkey", "total")
     joined = reqs.join(answers, ["dt", "qkey"], "left")
     return (joined.groupBy("request_date", "normalized")
             .agg(F.count(F.lit(1)).alias("requests"),
