@@ -82,3 +82,8 @@ def accounts_per_device(spark: SparkSession, base: str) -> DataFrame:
 def device_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Sessions of every device, split at 30 minutes of silence."""
     return act.device_sessions(app_logs.activity(_posts(spark, base)))
+
+
+def session_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions, devices, median session length and mean posts per day."""
+    return act.session_daily(device_sessions(spark, base))
