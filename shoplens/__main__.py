@@ -14,6 +14,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from shoplens.plans import commerce, device_activity, logs, search
 from shoplens.session import build_session
 
@@ -53,10 +55,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in table or not args.base or not args.out:
         parser.error("give a known JOB, BASE and OUT (see --list)")
     params = dict(p.split("=", 1) for p in args.param)
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(master=args.master, app_name=f"shoplens-{args.job}")
     result = table[args.job](spark, args.base, **{k: _value(v) for k, v in params.items()})
     result.write.mode("overwrite").parquet(args.out)
-    spark.stop()
+    if not already_running:
+        spark.stop()
 
 
 if __name__ == "__main__":

@@ -59,3 +59,14 @@ def test_keyed_table_prunes_days_and_ignores_replays(spark):
     before = sorted(tuple(r) for r in table.read(spark).collect())
     table.compact(spark, 3)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == before
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
+    from shoplens.__main__ import jobs, main
+    assert {"daily_active_devices", "sale_report", "province_sales"} <= set(jobs())
+    main(["--list"])
+    assert "province_sales:" in capsys.readouterr().out
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "ps")
+    main(["province_sales", sf001, out, "--param", "date=2026-03-05"])
+    expected = commerce.province_sales(spark, sf001, date="2026-03-05").count()
+    assert spark.read.parquet(out).count() == expected
