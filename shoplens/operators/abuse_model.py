@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.alerts import latest_verdicts
-from shoplens.session import cut_lineage
+from shoplens.session import stored
 
 COUNT_FEATURES = ["posts", "startups", "coupons", "clicks", "carts", "accounts",
                   "coupon_accounts", "coupon_items", "active_days", "max_hour_posts"]
@@ -84,6 +84,6 @@ def score(model, features: DataFrame) -> DataFrame:
 def abuse_scores(activity: DataFrame, events: DataFrame, reviews: DataFrame) -> DataFrame:
     """Train on reviewed devices and score every active device."""
     # One row per device, used twice (fit, score): materialise it once.
-    feats = cut_lineage(device_features(activity, events))
+    feats = stored(device_features(activity, events))
     model = fit(labelled(feats, reviews))
     return score(model, feats)

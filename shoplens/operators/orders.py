@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import utc_date
 from shoplens.operators.ranking import group_quantiles, value_ranks
-from shoplens.session import cut_lineage
+from shoplens.session import stored
 from shoplens.sources.change_feed import create_date
 
 UNKNOWN = "unknown"
@@ -171,7 +171,7 @@ def buyer_rfm(orders: DataFrame, as_of: str) -> DataFrame:
 
     The per-buyer values are materialised once in the checkpoint folder;
     the three ranks are each computed from them and joined back."""
-    values = cut_lineage(rfm_values(orders, as_of).withColumn("_r_key", -F.col("recency_days")))
+    values = stored(rfm_values(orders, as_of).withColumn("_r_key", -F.col("recency_days")))
     buyers = values.agg(F.count(F.lit(1))).scalar()
 
     def score(measure: str) -> DataFrame:

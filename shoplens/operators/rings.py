@@ -1,13 +1,7 @@
 """Rings of accounts and devices linked by shared use.
 
-The graph joins a device and an account whenever a post carries both. Its
-connected components are found by min-label propagation on DataFrames:
-every node starts with a label (a device its own mid, an account the least
-mid it touched) and repeatedly takes the least label among its neighbours
-until nothing changes. Each step is two joins and two partial ``min``
-aggregations over the distinct edges; every two steps the labels are
-checkpointed in the shared checkpoint folder, so the plan does not grow
-with the rounds.
+The graph joins a device and an account whenever a post carries both; a ring is
+one of its connected components, named by its least device.
 """
 
 from __future__ import annotations
@@ -15,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import cut_lineage
+from shoplens.operators.components import components
 
 
 def edges(activity: DataFrame) -> DataFrame:
@@ -23,48 +17,17 @@ def edges(activity: DataFrame) -> DataFrame:
     return activity.where(F.col("uid").isNotNull()).select("mid", "uid").distinct()
 
 
-def _step(links: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One propagation step: devices take the least label of their
-    accounts, then accounts the least label of their devices."""
-    devices = links.join(accounts, "uid").groupBy("mid").agg(F.min("ring_id").alias("ring_id"))
-    return links.join(devices, "mid").groupBy("uid").agg(F.min("ring_id").alias("ring_id"))
-
-
-def components(links: DataFrame, max_rounds: int = 100,
-               steps_per_round: int = 2) -> tuple[DataFrame, DataFrame]:
-    """Label devices and accounts with the least mid of their component.
-
-    Each round runs ``steps_per_round`` propagation steps, marks the
-    accounts whose label changed, and checkpoints the result in one job.
-    Returns (device labels: mid, ring_id; account labels: uid, ring_id)."""
-    links = cut_lineage(links)
-    accounts = cut_lineage(links.groupBy("uid").agg(F.min("mid").alias("ring_id")))
-    for _ in range(max_rounds):
-        updated = accounts
-        for _ in range(steps_per_round):
-            updated = _step(links, updated)
-        marked = cut_lineage(
-            updated.join(accounts.withColumnRenamed("ring_id", "_old"), "uid")
-            .select("uid", "ring_id", (F.col("ring_id") != F.col("_old")).alias("_changed")))
-        accounts = marked.select("uid", "ring_id")
-        if marked.where(F.col("_changed")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"rings did not converge in {max_rounds} rounds")
-    devices = (links.join(accounts, "uid").groupBy("mid")
-               .agg(F.min("ring_id").alias("ring_id")))
-    return devices, accounts
-
-
 def account_device_rings(activity: DataFrame) -> DataFrame:
     """One row per device and per account: kind, node, ring_id, and the
     number of devices and accounts in its ring."""
-    devices, accounts = components(edges(activity))
-    nodes = (devices.select(F.lit("device").alias("kind"), F.col("mid").alias("node"), "ring_id")
-             .unionByName(accounts.select(F.lit("account").alias("kind"),
-                                          F.col("uid").alias("node"), "ring_id")))
+    # "device" sorts after "account", so devices get the lower mark here: the
+    # least node of every component is then its least device.
+    links = edges(activity).select(F.struct(F.lit(0).alias("side"), F.col("mid").cast("string").alias("name")).alias("a"),
+                                   F.struct(F.lit(1).alias("side"), F.col("uid").cast("string").alias("name")).alias("b"))
+    nodes = components(links).select(
+        F.when(F.col("node.side") == 0, "device").otherwise("account").alias("kind"),
+        F.col("node.name").alias("node"), F.col("component.name").alias("ring_id"))
     sizes = nodes.groupBy("ring_id").agg(
-        F.count(F.when(F.col("kind") == "device", 1)).alias("ring_devices"),
-        F.count(F.when(F.col("kind") == "account", 1)).alias("ring_accounts"))
-    return nodes.join(sizes, "ring_id").select("kind", "node", "ring_id",
-                                               "ring_devices", "ring_accounts")
+        F.count_if(F.col("kind") == "device").alias("ring_devices"),
+        F.count_if(F.col("kind") == "account").alias("ring_accounts"))
+    return nodes.join(sizes, "ring_id").select("kind", "node", "ring_id", "ring_devices", "ring_accounts")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import strict_date, utc_date
 from shoplens.functions.text import tokens
-from shoplens.session import cut_lineage
+from shoplens.session import stored
 
 K1 = 1.2
 B = 0.75
@@ -229,7 +229,7 @@ def sale_report(sales: DataFrame, date: str, keyword: str | None, page: int, siz
     rows."""
     # The day's rows feed the counts, the statistics and the page: keep them
     # once in the checkpoint folder instead of recomputing the sale join.
-    sales = cut_lineage(sales.where(F.col("dt") == date))
+    sales = stored(sales.where(F.col("dt") == date))
     hits = search_hits(sales, date, keyword)
     c = band_counts(hits)
     t = F.col("total")
