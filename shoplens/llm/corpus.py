@@ -1,14 +1,10 @@
-"""What the corpus operators share: the documents table, its words, and
-written intermediate tables."""
+"""What the corpus operators share: the documents table and its words."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpoint_dir
 from shoplens.sources.tables import read_table
 
 #: A word: a run of anything but space, tab, newline, VT, FF and CR.
@@ -33,18 +29,3 @@ def bound(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the
     body (or a lambda inside it) refers to it."""
     return F.transform(F.array(value), body)[0]
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Later steps then start from the files, also after an executor is lost,
-    and read only the columns they need. The folder is new, and the file
-    system removes it when the application ends."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4()}"
-    df.write.parquet(path)
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)

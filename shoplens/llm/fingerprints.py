@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import bound, documents, stored, words
+from shoplens.llm.corpus import bound, documents, words
+from shoplens.session import stored
 
 SHINGLE, WINDOW = 5, 4
 #: Low bits that hold a position; a string can't have more words.

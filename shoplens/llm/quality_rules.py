@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import WORD, bound, documents, stored, words
+from shoplens.llm.corpus import WORD, bound, documents, words
+from shoplens.session import stored
 
 MIN_WORDS = 50
 #: A document fails when more than this share of its words lies in repeats.
