@@ -33,6 +33,8 @@ from shoplens.session import stored
 SHINGLE = 5
 #: Shingles with a hash below this are compared first: three tenths of all.
 LOW = int(-(1 << 63) + 0.3 * (1 << 64))
+#: Up to so many ids are sent to every task; more are joined by a shuffle.
+SENT = 1_000_000
 #: Shingles in one block of a cluster.
 BLOCK = 2_000_000
 #: Different words that a worker remembers.
@@ -83,19 +85,24 @@ def _misses(n: Column) -> Column:
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_id, low): equal sets have equal 128-bit ids, and
-    ``low`` holds the shingles with small hashes. The id is null for an empty set."""
+    ``low`` holds the shingles with small hashes. The id is null for an empty set.
+    A task gives ``low`` for the first of equal sets only."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes | None] = {None}
         for batch in batches:
             sizes, ids, low = [], [], []
             for text in batch.column("text").to_pylist():
                 s = shingles(text)
                 sizes.append(len(s))
                 ids.append(_set_id(s))
-                low.append(s[:np.searchsorted(s, LOW)])
-            ends = np.cumsum([0, *map(len, low)], dtype=np.int32)
+                low.append(None if ids[-1] in seen else s[:np.searchsorted(s, LOW)])
+                seen.add(ids[-1])
+            given = [x for x in low if x is not None]
+            ends = np.cumsum([0, *(0 if x is None else len(x) for x in low)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(ids, pa.binary()),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *low])))],
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *given])),
+                                         mask=pa.array([x is None for x in low], pa.bool_()))],
                 ["doc_id", "n_shingles", "set_id", "low"])
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_shingles", T.IntegerType()),
@@ -121,11 +128,6 @@ def _full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("set_id", "text").mapInArrow(run, "set_id binary, n int, shingles array<long>")
 
 
-def _shared(postings: DataFrame) -> DataFrame:
-    """Add ``sets``, the number of sets that have each row's shingle."""
-    return postings.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
-
-
 class PrefixTree:
     """Sets of ranks in ascending order, with common starts stored once.
 
@@ -212,31 +214,33 @@ def links(sets: list[np.ndarray], first: int) -> list[tuple[int, int]]:
 
 def _joined(group: pd.DataFrame) -> pd.DataFrame:
     """Link the sets of one pair of blocks (or of one block with itself)."""
-    group = group.sort_values(["side", "set_id"])
+    group = group.sort_values(["side", "set"])
     values, ranks, counts = np.unique(np.concatenate(group["shingles"].to_list()), return_inverse=True, return_counts=True)
     order = np.empty(len(values), np.int64)
     order[np.argsort(-counts, kind="stable")] = np.arange(len(values))  # common shingles first: they are shared
     ends = np.cumsum(group["n"].to_numpy())[:-1]
     sets = [np.sort(s) for s in np.split(order[ranks], ends)]
-    ids = group["set_id"].to_list()
+    ids = group["set"].to_list()
     second = int((group["side"] == 0).sum())
     return pd.DataFrame([(ids[a], ids[b]) for a, b in links(sets, second)], columns=["a", "b"])
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
-    """(a, b): links between different sets that connect all similar ones."""
-    postings = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
-    shared = stored(_shared(postings).where(F.col("sets") > 1))
+    """(a, b): links between different sets (by ``set``) that connect all similar ones."""
+    postings = sets.select("set", F.explode("shingles").alias("shingle"))
+    shared = postings.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("sets > 1")
     # A partner has all but n/5 of the shingles, so it has one of the n/5 + 1 rarest.
-    rarest = F.row_number().over(Window.partitionBy("set_id").orderBy("sets", "shingle"))
-    own = F.count(F.lit(1)).over(Window.partitionBy("set_id"))
-    keys = (shared.withColumns({"rank": rarest, "shared": own})
-            .where(F.col("rank") <= _misses(F.col("n")) + 1 - (F.col("n") - F.col("shared"))))
-    least = keys.groupBy("shingle").agg(F.min("set_id").alias("least"))
-    clusters = components(keys.join(least, "shingle").select("set_id", "least"))
-
-    members = sets.select("set_id", "n").join(clusters, F.col("set_id") == F.col("node")).drop("node")
-    before = F.sum("n").over(Window.partitionBy("component").orderBy("n", "set_id")) - F.col("n")
+    rarest = F.row_number().over(Window.partitionBy("set").orderBy("sets", "shingle"))
+    own = F.count(F.lit(1)).over(Window.partitionBy("set"))
+    sizes = sets.select("set", "n")
+    keys = stored(shared.withColumns({"rank": rarest, "shared": own}).join(sizes, "set")
+                  .where(F.col("rank") <= _misses(F.col("n")) + 1 - (F.col("n") - F.col("shared")))
+                  .select("set", "shingle"))
+    least = keys.groupBy("shingle").agg(F.min("set").alias("least"))
+    clusters = components(keys.join(least, "shingle").select("set", "least"))
+
+    members = sizes.join(clusters, F.col("set") == F.col("node")).drop("node")
+    before = F.sum("n").over(Window.partitionBy("component").orderBy("n", "set")) - F.col("n")
     placed = stored(members.withColumn("block", F.floor(before / BLOCK).cast("int")))
     blocks = placed.groupBy("component", "block").agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.count(F.lit(1)).alias("size"))
@@ -244,15 +248,31 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     pairs = x.join(y, (F.col("x.component") == F.col("y.component")) & (F.col("x.block") <= F.col("y.block"))
                    & (F.col("x.most") * 5 >= F.col("y.least") * 4)).where(
         (F.col("x.block") < F.col("y.block")) | (F.col("x.size") > 1))
-    meetings = pairs.select("x.component", F.col("x.block").alias("i"), F.col("y.block").alias("j"),
-                            F.explode(F.array_distinct(F.array(
-                                F.struct(F.lit(0).alias("side"), F.col("x.block").alias("block")),
-                                F.struct((F.col("x.block") < F.col("y.block")).cast("int").alias("side"),
-                                         F.col("y.block").alias("block"))))).alias("m"))
-    meetings = meetings.select("component", "i", "j", "m.side", "m.block")
-    return (placed.drop("n").join(meetings, ["component", "block"]).join(sets, "set_id")
-            .select("component", "i", "j", "side", "set_id", "n", "shingles")
-            .groupBy("component", "i", "j").applyInPandas(_joined, "a binary, b binary"))
+    sides = F.array_distinct(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("x.block").alias("block")),
+        F.struct((F.col("x.block") < F.col("y.block")).cast("int").alias("side"), F.col("y.block").alias("block"))))
+    meetings = (pairs.select("x.component", F.col("x.block").alias("i"), F.col("y.block").alias("j"),
+                             F.explode(sides).alias("m"))
+                .select("component", "i", "j", "m.side", "m.block"))
+    return (placed.drop("n").join(meetings, ["component", "block"]).join(sets, "set")
+            .select("component", "i", "j", "side", "set", "n", "shingles")
+            .groupBy("component", "i", "j").applyInPandas(_joined, "a long, b long"))
+
+
+def _promising(own: DataFrame) -> DataFrame:
+    """(set_id, _id) of the sets that share enough of their low shingles with
+    other sets to have a partner, and a document that has the set."""
+    given = own.where(F.col("low").isNotNull()).withColumn("set", F.xxhash64("set_id"))
+    same = Window.partitionBy("shingle")
+    shared = (given.select("set", F.explode("low").alias("shingle"))
+              .withColumn("others", F.min("set").over(same) != F.max("set").over(same)).where("others")
+              .groupBy("set").agg(F.count(F.lit(1)).alias("shared")))
+    # Several tasks may have given the same set; then all its shingles count as often.
+    return (given.groupBy("set", "set_id").agg(F.first("n_shingles").alias("n"), F.first(F.size("low")).alias("n_low"),
+                                               F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("_id"))
+            .join(shared, "set", "left")
+            .where(F.coalesce("shared", F.lit(0)) >= F.col("times") * (F.col("n_low") - _misses(F.col("n"))))
+            .select("set_id", "_id"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -262,19 +282,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Null and empty texts have no shingles and stay alone. Texts of repeated rows
     have one set; rows without an id join a group but don't name it."""
     own = stored(shingle_sets(docs))
-    first = own.where(F.col("set_id").isNotNull()).groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("low").alias("low"))
-    low = first.select("set_id", "n", F.size("low").alias("n_low"), F.explode_outer("low").alias("shingle"))
-    able = (_shared(low).groupBy("set_id")
-            .agg(F.first("n").alias("n"), F.first("n_low").alias("n_low"), F.count_if(F.col("sets") > 1).alias("shared"))
-            .where(F.col("shared") >= F.col("n_low") - _misses(F.col("n"))).select("set_id"))
-    chosen = own.select("set_id", "doc_id").join(able, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("_id"))
-    texts = (docs.select("doc_id", "text").join(stored(chosen), F.col("doc_id").eqNullSafe(F.col("_id")))
+    chosen = stored(_promising(own))
+    if chosen.count() <= SENT:
+        chosen = F.broadcast(chosen)
+    texts = (docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")))
              .select("set_id", "text").distinct())
-    sets = stored(_full_sets(texts))
-    groups = components(similar_sets(sets))
-    named = own.select("doc_id", "n_shingles", "set_id").join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group"))
+    sets = stored(_full_sets(texts).withColumn("set", F.monotonically_increasing_id()))
+    groups = components(similar_sets(sets)).join(sets.select("set", F.col("set_id").alias("_set")), F.col("node") == F.col("set"))
+    named = own.select("doc_id", "n_shingles", "set_id").join(groups, F.col("set_id") == F.col("_set"), "left").select(
+        "doc_id", "n_shingles", F.coalesce(F.col("component").cast("string").cast("binary"), "set_id").alias("group"))
     named = stored(named)
     least = named.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("least"))
     return named.join(least, "group", "left").select(
