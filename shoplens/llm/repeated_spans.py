@@ -20,19 +20,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import documents
 from shoplens.session import stored
 
-SPAN, PIECE = 50, 20
+SPAN, PIECE = 50, 24
 #: Pieces among which an anchor is chosen, and bytes around it that may matter.
 _CHOICE = SPAN - PIECE + 1
 _AROUND = 2 * SPAN - PIECE
+#: Up to so many keys are sent to every task; more are joined by a shuffle.
+SENT = 1_000_000
+#: Stands for a missing id and for strings that are in no document.
+_NEVER = (1 << 63) - 1
 #: Bytes hashed at once.
 CHUNK = 2 << 20
-_ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _words(flat: np.ndarray) -> np.ndarray:
@@ -60,9 +64,10 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return none, none, none
     word = _words(flat)
     n = len(flat) - PIECE + 1
-    hashes = word[:n] * _ODD[0] ^ (word[8:8 + n] * _ODD[1] >> np.uint64(7)) ^ word[PIECE - 8:PIECE - 8 + n] * _ODD[2]
-    hashes = (hashes ^ hashes >> np.uint64(32)) * _ODD[0]
-    hashes ^= hashes >> np.uint64(29)
+    hashes = np.zeros(n, np.uint64)
+    for at in (*range(0, PIECE - 8, 8), PIECE - 8):
+        hashes = (hashes ^ word[at:at + n]) * _ODD
+        hashes ^= hashes >> np.uint64(32)
     least = _sliding(hashes, _CHOICE, np.minimum)
     edge = np.zeros(_CHOICE - 1, np.uint64)
     at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), _CHOICE, np.maximum) == hashes)
@@ -185,28 +190,33 @@ def _surroundings(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "anchor long, key long, id long, start long, around binary")
 
 
-def _repeats(near: DataFrame) -> DataFrame:
-    """(key, start, end) of bytes that an earlier document has, from the different
-    surroundings of each anchor. Rows must be grouped by anchor."""
+def _repeats(groups: DataFrame) -> DataFrame:
+    """From the different surroundings (``forms``) of each anchor: (form, low, high,
+    first), where ``first`` is the least document in which the strings that start at
+    ``low`` to ``high`` of the surroundings start, too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.diff(np.asarray(batch.column("forms").offsets))
             forms = batch.column("forms").flatten()
-            around, owners = forms.field("around"), forms.field("first").to_numpy()
-            pieces = np.frombuffer(b"".join(around.to_pylist()), np.uint8).reshape(-1, _AROUND)
+            owners, names = (forms.field(c).to_numpy() for c in ("first", "form"))
+            pieces = np.frombuffer(b"".join(forms.field("around").to_pylist()), np.uint8).reshape(-1, _AROUND)
             least = np.repeat(owners[:, None], _AROUND - SPAN + 1, 1)
             several = np.repeat(sizes > 1, sizes)
             if several.any():
                 least[several] = first_documents(pieces[several], owners[several])
-            # A string over a text's end is none.
-            gaps = np.lib.stride_tricks.sliding_window_view(pieces == 0, SPAN, 1).any(2) if (pieces == 0).any() else None
-            if gaps is not None:
-                least[gaps] = np.iinfo(np.int64).max
-            yield pa.RecordBatch.from_arrays([
-                around, pa.array(np.repeat(batch.column("anchor").to_numpy(), sizes)),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, least.size + 1, least.shape[1], dtype=np.int32)),
-                                         pa.array(least.ravel()))], ["around", "anchor", "least"])
-    return near.mapInArrow(run, "around binary, anchor long, least array<long>")
+            edges = np.flatnonzero((pieces == 0).any(1))  # strings over a text's end are none
+            over = np.lib.stride_tricks.sliding_window_view(pieces[edges] == 0, SPAN, 1).any(2)
+            least[edges] = np.where(over, _NEVER, least[edges])
+            change = np.ones(least.shape, bool)
+            change[:, 1:] = least[:, 1:] != least[:, :-1]
+            row, low = np.nonzero(change)
+            high = np.append(low[1:] - 1, least.shape[1] - 1)
+            high[np.append(row[1:] != row[:-1], True)] = least.shape[1] - 1
+            first = least[row, low]
+            use = first < _NEVER
+            yield pa.RecordBatch.from_arrays([pa.array(x[use]) for x in (names[row], low, high, first)],
+                                             ["form", "low", "high", "first"])
+    return groups.select("forms").mapInArrow(run, "form long, low long, high long, first long")
 
 
 def _kept(texts: DataFrame) -> DataFrame:
@@ -233,35 +243,42 @@ def _kept(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "_key long, removed long, spans long, sha256 string, kept binary")
 
 
+def _copies(own: DataFrame) -> DataFrame:
+    """(_key, size) of texts that an earlier document repeats as a whole. They go
+    first: whatever they share with others, the earlier document shares, too."""
+    digests = stored(own.select("key", "id", F.octet_length("text").cast("long").alias("size"),
+                                F.sha2("text", 256).alias("digest")))
+    first = digests.groupBy(F.col("digest").alias("_digest")).agg(F.min("id").alias("first"))
+    return stored(digests.join(first, F.col("digest") == F.col("_digest")).where("id > first")
+                  .select(F.col("key").alias("_key"), "size").distinct())
+
+
 def removed_repeats(docs: DataFrame) -> DataFrame:
     """(_key, removed, spans, sha256, kept) of the documents that lose bytes.
 
     ``_key`` is ``xxhash64(doc_id, text)``. Null texts are empty, rows without an id
     count as the last ones, and rows that share an id don't remove each other's text."""
     own = docs.select(F.xxhash64("doc_id", "text").alias("key"),
-                      F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), "text").where(F.length("text") > 0)
-    found = _anchor_rows(own)
-    # An anchor counts when several documents have it.
-    several = (found.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-               .where("low < high").select(F.col("anchor").alias("_anchor")))
-    lists = (found.join(several, F.col("anchor") == F.col("_anchor")).groupBy(F.col("key").alias("_key"))
-             .agg(F.collect_set("anchor").alias("anchors")))
-    near = stored(_surroundings(_packed(own).join(lists, F.col("key") == F.col("_key")).drop("_key")))
-    forms = (near.groupBy("anchor", "around").agg(F.min("id").alias("first"))
-             .groupBy("anchor").agg(F.collect_list(F.struct("around", "first")).alias("forms")))
-    least = _repeats(forms).withColumnsRenamed({"anchor": "_anchor", "around": "_around"})
-    starts = F.filter(F.transform("least", lambda first, i: F.when(first < F.col("id"), i)), lambda i: i.isNotNull())
-    runs = (near.join(least, (F.col("anchor") == F.col("_anchor")) & (F.col("around") == F.col("_around")))
-            .select("key", "start", starts.alias("hits")).where(F.size("hits") > 0)
-            .select("key", F.explode(F.aggregate(
-                "hits", F.array().cast("array<struct<start:bigint,end:bigint>>"),
-                lambda a, i: F.when((F.size(a) > 0) & (F.element_at(a, -1)["end"] >= F.col("start") + i),
-                                    F.concat(F.slice(a, 1, F.size(a) - 1), F.array(F.struct(
-                                        F.element_at(a, -1)["start"].alias("start"), (F.col("start") + i + SPAN).alias("end")))))
-                .otherwise(F.concat(a, F.array(F.struct((F.col("start") + i).alias("start"),
-                                                        (F.col("start") + i + SPAN).alias("end"))))))).alias("run"))
-            .groupBy(F.col("key").alias("_key")).agg(F.collect_set("run").alias("runs")))
-    return _kept(_packed(own).join(runs, F.col("key") == F.col("_key")).drop("_key"))
+                      F.coalesce("doc_id", F.lit(_NEVER)).alias("id"), "text").where(F.octet_length("text") >= SPAN)
+    copies = _copies(own)
+    gone = F.broadcast(copies) if copies.count() <= SENT else copies
+    own = own.join(gone.select("_key"), F.col("key") == F.col("_key"), "left_anti")
+    same = Window.partitionBy("anchor")
+    lists = (_anchor_rows(own).withColumn("several", F.min("key").over(same) != F.max("key").over(same))
+             .where("several").groupBy(F.col("key").alias("_key")).agg(F.collect_set("anchor").alias("anchors")))
+    near = stored(_surroundings(_packed(own).join(lists, F.col("key") == F.col("_key")).drop("_key"))
+                  .withColumn("form", F.xxhash64("anchor", "around")))
+    groups = (near.groupBy("anchor", "form", "around").agg(F.min("id").alias("first"))
+              .groupBy("anchor").agg(F.collect_list(F.struct("form", "around", "first")).alias("forms")))
+    repeats = _repeats(groups).withColumnRenamed("form", "_form")
+    runs = (near.select("form", "key", "id", "start")
+            .join(repeats, (F.col("form") == F.col("_form")) & (F.col("first") < F.col("id")))
+            .groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct(
+                (F.col("start") + F.col("low")).alias("start"),
+                (F.col("start") + F.col("high") + SPAN).alias("end"))).alias("runs")))
+    whole = copies.select("_key", F.col("size").alias("removed"), F.lit(1).cast("long").alias("spans"),
+                          F.sha2(F.lit(""), 256).alias("sha256"), F.lit(b"").alias("kept"))
+    return _kept(_packed(own).join(runs, F.col("key") == F.col("_key")).drop("_key")).unionByName(whole)
 
 
 def without_repeats(spark: SparkSession, base: str) -> DataFrame:
