@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import stored
 from shoplens.sources.tables import read_table
 
 #: A word: a run of anything but space, tab, newline, VT, FF and CR.
@@ -29,3 +33,17 @@ def bound(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the
     body (or a lambda inside it) refers to it."""
     return F.transform(F.array(value), body)[0]
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller parts, so that a worker holds results for few texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def sent_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, written, to be sent to every task when it has at most ``rows`` rows;
+    beyond that, it is joined by a shuffle."""
+    df = stored(df)
+    return F.broadcast(df) if df.count() <= rows else df

@@ -28,7 +28,7 @@ SAMPLE = 2_000_000
 #: rejected, and how many standard errors come on top for short texts.
 SLACK, ERRORS = 1.0, 4.0
 #: Characters scored at once, which bounds a worker's memory.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 UNKNOWN = "und"
 
 

@@ -26,19 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.corpus import documents
+from shoplens.llm.corpus import documents, sent_if_small, slices
 from shoplens.operators.components import components
 from shoplens.session import stored
 
 SHINGLE = 5
 #: Shingles with a hash below this are compared first: three tenths of all.
 LOW = int(-(1 << 63) + 0.3 * (1 << 64))
-#: Up to so many ids are sent to every task; more are joined by a shuffle.
-SENT = 1_000_000
 #: Shingles in one block of a cluster.
 BLOCK = 2_000_000
 #: Different words that a worker remembers.
-MEMORY = 1 << 20
+MEMORY = 1 << 18
 
 _WORDS: dict[bytes, int] = {}
 
@@ -89,7 +87,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     A task gives ``low`` for the first of equal sets only."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes | None] = {None}
-        for batch in batches:
+        for batch in slices(batches):
             sizes, ids, low = [], [], []
             for text in batch.column("text").to_pylist():
                 s = shingles(text)
@@ -114,7 +112,7 @@ def _full_sets(docs: DataFrame) -> DataFrame:
     """(set_id, n, shingles) with all shingles, for the rows of (set_id, text)
     whose text has that set; ids that stand for several texts bring others too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             wanted = batch.column("set_id").to_pylist()
             sets = [shingles(t) for t in batch.column("text").to_pylist()]
             fits = [_set_id(s) == w for s, w in zip(sets, wanted)]
@@ -282,9 +280,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Null and empty texts have no shingles and stay alone. Texts of repeated rows
     have one set; rows without an id join a group but don't name it."""
     own = stored(shingle_sets(docs))
-    chosen = stored(_promising(own))
-    if chosen.count() <= SENT:
-        chosen = F.broadcast(chosen)
+    chosen = sent_if_small(_promising(own))
     texts = (docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")))
              .select("set_id", "text").distinct())
     sets = stored(_full_sets(texts).withColumn("set", F.monotonically_increasing_id()))
@@ -300,7 +296,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: the least id of each group stays."""
     groups = near_duplicate_groups(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    extra = groups.select(F.col("doc_id").alias("_extra")).distinct()
+    extra = sent_if_small(groups.select(F.col("doc_id").alias("_extra")).distinct())
     return docs.join(extra, docs["doc_id"] == F.col("_extra"), "left_anti")
 
 

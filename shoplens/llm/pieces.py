@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.corpus import documents
+from shoplens.llm.corpus import documents, slices
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Different text parts that a worker remembers, and the longest such part.
-MEMORY, LONGEST = 400_000, 48
+MEMORY, LONGEST = 300_000, 48
 
 
 class PieceTable(dict):
@@ -73,7 +73,7 @@ class PieceTable(dict):
         key = (left, right)
         known = self.pairs.get(key)
         if known is None:
-            if len(self.pairs) >= 2 * MEMORY:
+            if len(self.pairs) >= MEMORY:
                 self.pairs.clear()
             known = self.pairs[key] = self.merged(left + right) == ([left, right] if left else [right])
         return known
@@ -145,7 +145,7 @@ def encoded(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = table(model)
-        for batch in batches:
+        for batch in slices(batches):
             found = [pieces.encode(t) for t in batch.column(text).to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
             flat = pa.array(np.frombuffer(b"".join(found), np.int32))
@@ -162,7 +162,7 @@ def decoded(docs: DataFrame, model: bytes, ids: str = "ids", text: str = "decode
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = table(model)
-        for batch in batches:
+        for batch in slices(batches):
             texts = pa.array([None if x is None else pieces.decode(x) for x in
                               (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else None
                                for row in batch.column(ids))], pa.string())

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import documents
+from shoplens.llm.corpus import documents, sent_if_small
 from shoplens.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -161,6 +161,7 @@ def without_private_data(docs: DataFrame) -> DataFrame:
     spans = (private_spans(docs).select("doc_id", "text_hash", F.sort_array(F.concat("spans", "learned")).alias("_spans"))
              .where(F.size("_spans") > 0).distinct()
              .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
+    spans = sent_if_small(spans, 250_000)
     same = F.col("_doc.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("_doc.text") == F.col("_hash"))
     clean = F.when(F.col("_spans").isNull(), F.col("_doc.text")).otherwise(redacted(F.col("_doc.text"), F.col("_spans")))
     boxed = docs.select(F.struct("*").alias("_doc")).join(spans, same, "left").select("_doc", clean.alias("_clean"))

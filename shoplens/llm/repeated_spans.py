@@ -23,15 +23,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import documents
+from shoplens.llm.corpus import documents, sent_if_small, slices
 from shoplens.session import stored
 
 SPAN, PIECE = 50, 24
 #: Pieces among which an anchor is chosen, and bytes around it that may matter.
 _CHOICE = SPAN - PIECE + 1
 _AROUND = 2 * SPAN - PIECE
-#: Up to so many keys are sent to every task; more are joined by a shuffle.
-SENT = 1_000_000
 #: Stands for a missing id and for strings that are in no document.
 _NEVER = (1 << 63) - 1
 #: Bytes hashed at once.
@@ -146,7 +144,7 @@ def _packed(docs: DataFrame) -> DataFrame:
     """(key, id, packed): texts compressed for the way to other tasks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)
-        for batch in batches:
+        for batch in slices(batches):
             texts = [press.compress(t.encode("utf-8", "replace")) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("id"), pa.array(texts, pa.binary())],
                                              ["key", "id", "packed"])
@@ -155,7 +153,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _anchor_rows(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys = batch.column("key").to_numpy()
             for first, texts in _chunks([t.encode("utf-8", "replace") for t in batch.column("text").to_pylist()]):
                 text, _, hashes = anchors(texts)
@@ -169,7 +167,7 @@ def _surroundings(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in slices(batches):
             keys, ids = batch.column("key").to_numpy(), batch.column("id").to_numpy()
             shared = batch.column("anchors")
             for first, own in _chunks([unpack.decompress(p) for p in batch.column("packed").to_pylist()]):
@@ -223,7 +221,7 @@ def _kept(texts: DataFrame) -> DataFrame:
     """Join runs of removable bytes, and digest what remains."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for key, packed, runs in zip(*(batch.column(c).to_pylist() for c in ("key", "packed", "runs"))):
                 text, kept, at, spans = unpack.decompress(packed), [], 0, []
@@ -249,7 +247,7 @@ def _copies(own: DataFrame) -> DataFrame:
     digests = stored(own.select("key", "id", F.octet_length("text").cast("long").alias("size"),
                                 F.sha2("text", 256).alias("digest")))
     first = digests.groupBy(F.col("digest").alias("_digest")).agg(F.min("id").alias("first"))
-    return stored(digests.join(first, F.col("digest") == F.col("_digest")).where("id > first")
+    return (digests.join(first, F.col("digest") == F.col("_digest")).where("id > first")
                   .select(F.col("key").alias("_key"), "size").distinct())
 
 
@@ -260,9 +258,8 @@ def removed_repeats(docs: DataFrame) -> DataFrame:
     count as the last ones, and rows that share an id don't remove each other's text."""
     own = docs.select(F.xxhash64("doc_id", "text").alias("key"),
                       F.coalesce("doc_id", F.lit(_NEVER)).alias("id"), "text").where(F.octet_length("text") >= SPAN)
-    copies = _copies(own)
-    gone = F.broadcast(copies) if copies.count() <= SENT else copies
-    own = own.join(gone.select("_key"), F.col("key") == F.col("_key"), "left_anti")
+    copies = sent_if_small(_copies(own))
+    own = own.join(copies.select("_key"), F.col("key") == F.col("_key"), "left_anti")
     same = Window.partitionBy("anchor")
     lists = (_anchor_rows(own).withColumn("several", F.min("key").over(same) != F.max("key").over(same))
              .where("several").groupBy(F.col("key").alias("_key")).agg(F.collect_set("anchor").alias("anchors")))
