@@ -13,7 +13,8 @@ def parse_record(body: Column, schema: str, corrupt: str = "_corrupt") -> Column
     value) leaves every field NULL and its text in the ``corrupt`` field,
     which ``schema`` must hold; a number in a text field keeps its JSON
     text."""
-    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt})
+    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt,
+                                       "allowSingleQuotes": "false"})
 
 
 def stamp_ts(body: Column, has_ts: Column, is_empty: Column, ts_ms: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import utc_date
+from shoplens.functions.dates import strict_date, utc_date
 from shoplens.operators.ranking import group_quantiles, value_ranks
 from shoplens.session import stored
 from shoplens.sources.change_feed import create_date
@@ -159,7 +159,7 @@ def repeat_buyers(orders: DataFrame) -> DataFrame:
 def rfm_values(orders: DataFrame, as_of: str) -> DataFrame:
     """Per buyer: recency_days, frequency, monetary."""
     return (orders.where(F.col("user_id").isNotNull()).groupBy("user_id")
-            .agg(F.datediff(F.to_date(F.lit(as_of)), F.to_date(F.max("create_date"))).alias("recency_days"),
+            .agg(F.datediff(F.to_date(F.lit(as_of)), F.max(strict_date(F.col("create_date")))).alias("recency_days"),
                  F.count(F.lit(1)).alias("frequency"),
                  F.sum("total_amount").cast("double").alias("monetary")))
 
@@ -223,15 +223,16 @@ def current_state(changes: DataFrame, columns: list[str]) -> DataFrame:
             .select("id", *[F.col(f"s.{c}").alias(c) for c in columns], "s.last_change_id"))
 
 
-def hourly_forecast(hourly: DataFrame, history_days: int = 7) -> DataFrame:
-    """Next day's order amount per hour: the mean of the same hour over the
-    last ``history_days`` days up to the latest day with orders (days
-    without orders in an hour count as 0), with the lowest and highest.
+def hourly_forecast(hourly: DataFrame) -> DataFrame:
+    """Next day's order amount per hour: the mean of the same hour over all
+    days with orders (an hour without orders counts as 0), with the lowest
+    and highest.
 
-    ``hourly`` is (create_date, create_hour, amount)."""
+    ``hourly`` is (create_date, create_hour, amount); impossible dates are
+    left out."""
+    hourly = hourly.where(strict_date(F.col("create_date")).isNotNull())
     last_day = hourly.agg(F.max("create_date")).scalar()
-    days = (hourly.select("create_date").distinct()
-            .where(F.datediff(F.to_date(last_day), F.to_date("create_date")) < history_days))
+    days = hourly.select("create_date").distinct()
     grid = days.select("create_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")).select(
         "create_date", F.lpad(F.col("h").cast("string"), 2, "0").alias("create_hour"))
     filled = (grid.join(hourly, ["create_date", "create_hour"], "left")

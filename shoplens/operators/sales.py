@@ -64,7 +64,7 @@ def project_sales(enriched: DataFrame) -> DataFrame:
     return enriched.select(
         F.col("id").alias("order_detail_id"), "order_id", "order_status", "create_time",
         "user_id", "sku_id", "user_gender",
-        user_age(F.col("birthday"), F.to_date(dt)).alias("user_age"),
+        user_age(F.col("birthday"), strict_date(dt)).alias("user_age"),
         "user_level", F.col("order_price").try_cast("double").alias("sku_price"),
         "sku_name", dt.alias("dt"), "arrived_at", "sku_num", "order_price")
 
@@ -133,25 +133,15 @@ def orphan_lines(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
 def sku_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of products found together in at least ``min_orders`` orders.
 
-    Mined with Spark ML's parallel FP-growth over the set of products of
-    each order, so candidate pairs are never enumerated per order; only
-    products and pairs that are frequent enough are ever counted."""
-    from pyspark.ml.fpm import FPGrowth
-
-    baskets = (lines.where(F.col("order_id").isNotNull() & F.col("sku_id").isNotNull())
-               .groupBy("order_id").agg(F.collect_set("sku_id").alias("items")))
-    n = baskets.count()
-    if n == 0:
-        return lines.sparkSession.createDataFrame(
-            [], "sku_a string, sku_b string, orders bigint, support_a bigint, support_b bigint")
-    # The miner keeps itemsets with count >= ceil(min_support * n).
-    min_support = (min_orders - 0.5) / n
-    model = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets)
-    sets = model.freqItemsets
-    pairs = (sets.where(F.size("items") == 2)
-             .select(F.array_min("items").alias("sku_a"), F.array_max("items").alias("sku_b"),
-                     F.col("freq").alias("orders")))
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("sku"), F.col("freq"))
-    return (pairs.join(singles.select(F.col("sku").alias("sku_a"), F.col("freq").alias("support_a")), "sku_a")
-            .join(singles.select(F.col("sku").alias("sku_b"), F.col("freq").alias("support_b")), "sku_b")
+    Products in fewer orders can't be in such a pair and go first; the rest is
+    joined with itself by order and counted with partial aggregation."""
+    items = (lines.where(F.col("order_id").isNotNull() & F.col("sku_id").isNotNull())
+             .select("order_id", "sku_id").distinct())
+    support = items.groupBy("sku_id").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_orders)
+    common = items.join(support, "sku_id")
+    a = common.select("order_id", F.col("sku_id").alias("sku_a"), F.col("support").alias("support_a"))
+    b = common.select("order_id", F.col("sku_id").alias("sku_b"), F.col("support").alias("support_b"))
+    return (a.join(b, "order_id").where(F.col("sku_a") < F.col("sku_b"))
+            .groupBy("sku_a", "sku_b", "support_a", "support_b").agg(F.count(F.lit(1)).alias("orders"))
+            .where(F.col("orders") >= min_orders)
             .select("sku_a", "sku_b", "orders", "support_a", "support_b"))

@@ -147,7 +147,7 @@ def search_page(sales: DataFrame, date: str, keyword: str | None, page: int, siz
 
 def page_rows(total: F.Column, page: F.Column, size: F.Column) -> F.Column:
     """How many rows a page returns out of ``total`` hits."""
-    return F.greatest(F.lit(0), F.least(size, total - (page - 1) * size)).cast("long")
+    return F.greatest(F.lit(0), F.least(size, total - (page.cast("long") - 1) * size)).cast("long")
 
 
 def postings(sales: DataFrame) -> DataFrame:

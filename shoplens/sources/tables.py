@@ -18,17 +18,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(base, name))
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when it has fewer partitions than
-    the cluster has cores (a small or unsplittable file), so the parsing
-    that follows runs on every core and a later de-duplication on ``key``
-    finds its rows already placed. A large input keeps its file splits and
-    is not shuffled here."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
