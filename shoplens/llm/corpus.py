@@ -36,10 +36,13 @@ def bound(value: Column, body) -> Column:
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches in smaller parts, so that a worker holds results for few texts."""
+    """The batches in smaller parts, so that a worker holds results for few texts.
+    Workers live on after a task, so what it no longer needs is given back."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def sent_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:

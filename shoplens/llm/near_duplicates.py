@@ -36,7 +36,7 @@ LOW = int(-(1 << 63) + 0.3 * (1 << 64))
 #: Shingles in one block of a cluster.
 BLOCK = 2_000_000
 #: Different words that a worker remembers.
-MEMORY = 1 << 18
+MEMORY = 1 << 17
 
 _WORDS: dict[bytes, int] = {}
 

@@ -29,7 +29,7 @@ from shoplens.llm.corpus import documents, slices
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Different text parts that a worker remembers, and the longest such part.
-MEMORY, LONGEST = 300_000, 48
+MEMORY, LONGEST = 200_000, 48
 
 
 class PieceTable(dict):
