@@ -267,7 +267,7 @@ def removed_repeats(docs: DataFrame) -> DataFrame:
                   .withColumn("form", F.xxhash64("anchor", "around")))
     groups = (near.groupBy("anchor", "form", "around").agg(F.min("id").alias("first"))
               .groupBy("anchor").agg(F.collect_list(F.struct("form", "around", "first")).alias("forms")))
-    repeats = _repeats(groups).withColumnRenamed("form", "_form")
+    repeats = stored(_repeats(groups).withColumnRenamed("form", "_form"))
     runs = (near.select("form", "key", "id", "start")
             .join(repeats, (F.col("form") == F.col("_form")) & (F.col("first") < F.col("id")))
             .groupBy(F.col("key").alias("_key")).agg(F.collect_set(F.struct(
