@@ -9,11 +9,6 @@ from shoplens.functions.dates import utc_date
 from shoplens.functions.json import stamp_ts
 
 ROUTED = ("startup", "event")
-# A "ts" key. Bodies are flat objects and a JSON string cannot hold an
-# unescaped quote, so this finds the top-level key and nothing else.
-TS_KEY = r'"ts"\s*:'
-
-
 
 def collect_logs(classified: DataFrame) -> DataFrame:
     """Stamp, archive and route: one row per post whose body is a JSON
@@ -25,14 +20,12 @@ def collect_logs(classified: DataFrame) -> DataFrame:
     NULL (archived but not routed)."""
     objects = classified.where(
         F.coalesce(~F.col("reason").isin("null_body", "not_json"), F.lit(True)))
-    has_ts = F.col("body").rlike(TS_KEY)
-    is_empty = F.col("body").rlike(r"^\s*\{\s*\}\s*$")
     typ = F.col("rec.type")
     return objects.select(
         "post_id",
         F.when(typ.isin(*ROUTED), typ).alias("topic"),
         "log_date", "ts",
-        stamp_ts(F.col("body"), has_ts, is_empty, F.col("ts")).alias("value"))
+        stamp_ts(F.col("body"), F.col("ts")).alias("value"))
 
 
 def post_lag(posts: DataFrame, block: int = 65_536) -> DataFrame:
@@ -130,3 +123,13 @@ def route_changes(images: DataFrame) -> DataFrame:
 def messages(routed: DataFrame) -> DataFrame:
     """Routed rows as (topic, value): each row a JSON object of strings."""
     return routed.select("topic", F.to_json("fields").alias("value"))
+
+
+def topic_messages(collected: DataFrame, routed: DataFrame) -> DataFrame:
+    """The messages of both feeds: topic, source_id (post_id or change_id), row_no
+    (0 for posts) and value, a JSON object. ``collected`` comes from
+    :func:`collect_logs`, ``routed`` from :func:`route_changes`."""
+    logs = collected.where(F.col("topic").isNotNull()).select(
+        "topic", F.col("post_id").alias("source_id"), F.lit(0).alias("row_no"), "value")
+    return logs.unionByName(routed.select(
+        "topic", F.col("change_id").alias("source_id"), "row_no", F.to_json("fields").alias("value")))

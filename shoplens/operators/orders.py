@@ -100,10 +100,13 @@ def region_sales_rollup(orders: DataFrame, provinces: DataFrame) -> DataFrame:
 
 def order_line_pairs(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Full outer pairing of orders and lines on order id: matched,
-    order_only or line_only."""
+    order_only or line_only. Lines without an order id stay out of the join,
+    which would send them all to one task."""
     o = orders.select(F.col("id").alias("order_id_of_order"))
     ln = lines.select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("line_order_id"))
-    paired = o.join(ln, o["order_id_of_order"] == ln["line_order_id"], "full_outer")
+    keyed = ln.where(F.col("line_order_id").isNotNull())
+    paired = o.join(keyed, F.col("order_id_of_order") == F.col("line_order_id"), "full_outer")
+    paired = paired.unionByName(ln.where(F.col("line_order_id").isNull()), allowMissingColumns=True)
     kind = (F.when(F.col("order_detail_id").isNull(), "order_only")
             .when(F.col("order_id_of_order").isNull(), "line_only").otherwise("matched"))
     return paired.select("order_id_of_order", "order_detail_id", "line_order_id", kind.alias("kind"))
@@ -223,6 +226,28 @@ def current_state(changes: DataFrame, columns: list[str]) -> DataFrame:
             .select("id", *[F.col(f"s.{c}").alias(c) for c in columns], "s.last_change_id"))
 
 
+def order_lifecycle(changes: DataFrame) -> DataFrame:
+    """One row per order id: its last status, and when it was first created, paid,
+    shipped and cancelled, and deleted if that came last. Times are those at which
+    the database logged the changes; NULL for what never happened."""
+    version = F.struct("executed_at", "change_id", "row_no")
+    image = F.col("event_type") != "DELETE"
+
+    def first(when: F.Column) -> F.Column:
+        return F.min(F.when(when, F.col("executed_at")))
+
+    def status(code: str) -> F.Column:
+        return first(image & (F.col("order_status") == code))
+
+    per_order = changes.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max_by(F.struct("order_status", "event_type", "executed_at"), version).alias("last"),
+        first(F.col("event_type") == "INSERT").alias("created_at"),
+        status("1002").alias("paid_at"), status("1004").alias("shipped_at"), status("1003").alias("cancelled_at"))
+    return per_order.select(
+        "id", "last.order_status", "created_at", "paid_at", "shipped_at", "cancelled_at",
+        F.when(F.col("last.event_type") == "DELETE", F.col("last.executed_at")).alias("deleted_at"))
+
+
 def hourly_forecast(hourly: DataFrame) -> DataFrame:
     """Next day's order amount per hour: the mean of the same hour over all
     days with orders (an hour without orders counts as 0), with the lowest

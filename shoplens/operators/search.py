@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import strict_date, utc_date
 from shoplens.functions.text import tokens
-from shoplens.session import stored
 
 K1 = 1.2
 B = 0.75
@@ -226,10 +225,7 @@ def search_keyword_stats(requests: DataFrame, sales: DataFrame) -> DataFrame:
 def sale_report(sales: DataFrame, date: str, keyword: str | None, page: int, size: int) -> DataFrame:
     """One search response as one row: total, stat (age shares then gender
     shares, each a title and a list of (name, value)), and the page of
-    rows."""
-    # The day's rows feed the counts, the statistics and the page: keep them
-    # once in the checkpoint folder instead of recomputing the sale join.
-    sales = stored(sales.where(F.col("dt") == date))
+    rows. The day is read several times: pass stored sale rows."""
     hits = search_hits(sales, date, keyword)
     c = band_counts(hits)
     t = F.col("total")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import activity as act
-from shoplens.operators import dashboard, feed_quality, orders as ops, sales as sale_ops, segments, sketches
+from shoplens.operators import dashboard, feed_quality, orders as ops, sales as sale_ops, segments, sketches, users
+from shoplens.plans.logs import log_collector
 from shoplens.sources import app_logs, change_feed as feed
 from shoplens.sources.tables import APP_LOG_POSTS, DB_CHANGES, PROVINCES, read_table
 
@@ -67,6 +68,28 @@ def users_current_state(spark: SparkSession, base: str) -> DataFrame:
     return ops.current_state(changes, cols)
 
 
+def order_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """When every order was created, paid, shipped, cancelled and deleted."""
+    return ops.order_lifecycle(feed.changes(_changes(spark, base), feed.ORDER_INFO, ["id", "order_status"], dedup=False))
+
+
+def user_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each user's profile with its period of validity."""
+    return users.user_history(feed.changes(_changes(spark, base), feed.USER_INFO, ["id", *users.PROFILE]))
+
+
+def erase_deleted_users(spark: SparkSession, base: str) -> DataFrame:
+    """Orders without the personal data of customers who have been deleted."""
+    changes = feed.changes(_changes(spark, base), feed.USER_INFO, ["id"], dedup=False)
+    return users.erase_buyers(order_ingest(spark, base), users.deleted_users(changes)).select(
+        "id", "erased", *users.PERSONAL, "province_id", "total_amount", "create_date")
+
+
+def topic_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Messages for the topics of app logs and of inserted orders, lines and users."""
+    return feed_quality.topic_messages(log_collector(spark, base), change_router(spark, base))
+
+
 def order_status_daily(spark: SparkSession, base: str) -> DataFrame:
     """Orders and amount per creation day and current status."""
     return ops.order_status_daily(orders_current_state(spark, base))

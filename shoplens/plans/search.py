@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import search as s
 from shoplens.plans.commerce import DEFAULT_DAY, sale_details
+from shoplens.session import stored
 from shoplens.sources.tables import SEARCH_REQUESTS, read_table
+from shoplens.streaming.jobs import sales_table
 
 # The dashboard's default keyword: "mobile phone".
 DEFAULT_KEYWORD = "手机"
@@ -56,8 +59,17 @@ def search_page(spark: SparkSession, base: str, date: str = DEFAULT_DAY,
 
 def sale_report(spark: SparkSession, base: str, date: str = DEFAULT_DAY,
                 keyword: str | None = DEFAULT_KEYWORD, page: int = 1, size: int = 5) -> DataFrame:
-    """One search response: total, shares and a page of rows."""
-    return s.sale_report(sale_details(spark, base), date, keyword, page, size)
+    """One search response: total, shares and a page of rows. From the raw feed, the
+    day's sale rows are computed and stored first; ``served_sale_report`` reads a
+    table that is kept current."""
+    day = stored(sale_details(spark, base).where(F.col("dt") == date))
+    return s.sale_report(day, date, keyword, page, size)
+
+
+def served_sale_report(spark: SparkSession, table: str, date: str = DEFAULT_DAY,
+                       keyword: str | None = DEFAULT_KEYWORD, page: int = 1, size: int = 5) -> DataFrame:
+    """The same response from the sale table that ``streaming.jobs.sale_details`` keeps."""
+    return s.sale_report(sales_table(table).read_day(spark, date), date, keyword, page, size)
 
 
 def keyword_search_batch(spark: SparkSession, base: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, alerts, components, orders, sales, search
+from shoplens.operators import activity, alerts, components, feed_quality, orders, sales, search, users
+from shoplens.sources import app_logs
 from shoplens.streaming import jobs
-from shoplens.streaming.sources import POSTS_SCHEMA, landing_stream
+from shoplens.streaming.sources import POSTS_SCHEMA, landing_stream, to_folder
 from shoplens.streaming.store import KeyedTable
 
 
@@ -63,7 +65,7 @@ def test_very_late_posts_are_archived_once(spark, scratch_dir):
 
     def deliver(rows):
         spark.createDataFrame(rows, POSTS_SCHEMA).write.mode("append").parquet(folder["in"])
-        jobs.log_collector(landing_stream(spark, folder["in"], POSTS_SCHEMA), folder["archive"], folder["topics"],
+        jobs.log_collector(landing_stream(spark, folder["in"], POSTS_SCHEMA), folder["archive"], to_folder(folder["topics"]),
                            folder["rejects"], folder["ckpt"], trigger={"availableNow": True}).awaitTermination()
         return spark.read.text(folder["archive"]).count()
 
@@ -81,3 +83,45 @@ def test_snapshots_keep_deletes_and_moved_rows(spark, scratch_dir):
     table.upsert(spark.createDataFrame([(2, 3, "a", False)], schema), 2)  # older than the delete
     assert {r["id"] for r in table.read(spark).collect()} == {1, 3}
     assert [r["id"] for r in table.read_day(spark, "a").collect()] == [3]
+
+
+def test_bodies_are_stamped_and_classified_by_their_structure(spark):
+    """Made-up log bodies with odd structure."""
+    bodies = ['{"type":"event","mid":"m","extra":{"ts":5}}', '{"type":"event","mid":"m","ts":{"a":[1]}}',
+              '{"type":"event","mid":"m","ts":[1],"s":"5"}', '{"type":"event","mid":"m","ts":1,"ts":2}',
+              '{"type":"event","mid":"m","x":[{"y":1}]}', '{ }', '{"type":"event","mid":"a } b"}',
+              "{'type':'event','mid':'m'}", '{"type":"event","mid":"m"} {"x":1}', '{"type":"event","mid":"m"}}',
+              '{"type":"event","mid":"m"},{"x":1}']
+    at = dt.datetime(2026, 3, 20, 12)
+    posts = app_logs.classify_posts(spark.createDataFrame([(i, "c", at, b) for i, b in enumerate(bodies)], POSTS_SCHEMA))
+    rows = {r["post_id"]: (r["ts"], r["value"]) for r in feed_quality.collect_logs(posts).collect()}
+    assert sorted(rows) == list(range(7))
+    for i, (ts, value) in rows.items():
+        assert json.loads(value) == {**json.loads(bodies[i]), "ts": ts}
+
+
+def test_lines_without_an_order_id_are_kept(spark):
+    found = orders.order_line_pairs(spark.createDataFrame([("1",), ("2",)], "id string"), spark.createDataFrame(
+        [("a", "1"), ("b", None), ("c", None), ("d", "9")], "id string, order_id string"))
+    assert sorted((r["kind"], r["order_detail_id"] or "") for r in found.collect()) == [
+        ("line_only", "b"), ("line_only", "c"), ("line_only", "d"), ("matched", "a"), ("order_only", "")]
+
+
+def test_orders_and_users_through_their_changes(spark):
+    t = [dt.datetime(2026, 3, 1, h) for h in range(6)]
+    rows = [(1, 0, "INSERT", t[0], "o", "1001"), (2, 0, "UPDATE", t[2], "o", "1002"), (3, 0, "UPDATE", t[1], "o", "1002"),
+            (4, 0, "DELETE", t[4], "o", "1002"), (5, 0, "UPDATE", t[3], "p", None), (6, 0, "INSERT", t[3], None, "1001")]
+    changes = spark.createDataFrame(rows, "change_id long, row_no int, event_type string, executed_at timestamp, id string, "
+                                          "order_status string")
+    got = sorted(tuple(r) for r in orders.order_lifecycle(changes).collect())
+    assert got == [("o", "1002", t[0], t[1], None, None, t[4]), ("p", None, None, None, None, None, None)]
+
+    profiles = changes.select("*", *[F.lit("x").alias(c) for c in users.PROFILE])
+    got = sorted(tuple(r)[:4] for r in users.user_history(profiles).collect())
+    assert got == [("o", 1, t[0], t[1]), ("o", 2, t[1], t[2]), ("o", 3, t[2], t[4]), ("p", 1, t[3], None)]
+
+    placed = spark.createDataFrame([(1, "o", "A", "1", "x"), (2, "p", "B", "2", "y"), (3, None, "C", "3", "z")],
+                                   "id long, user_id string, consignee string, consignee_tel string, delivery_address string")
+    erased = users.erase_buyers(placed, users.deleted_users(changes))
+    got = sorted((r["id"], r["erased"], r["consignee"], r["user_id"]) for r in erased.collect())
+    assert got == [(1, True, None, None), (2, False, "B", "p"), (3, False, "C", None)]
