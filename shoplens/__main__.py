@@ -16,13 +16,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from shoplens.plans import commerce, device_activity, logs, search
+from shoplens.plans import commerce, dashboard, device_activity, logs, search
 from shoplens.session import build_session
 
 
 def jobs() -> dict:
     found = {}
-    for module in (device_activity, logs, commerce, search):
+    for module in (device_activity, logs, commerce, dashboard, search):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "base"]:

@@ -52,21 +52,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared checkpoint folder. The file system removes
+    it when the application ends."""
+    path = f"{checkpoint_dir(spark)}/shoplens-{uuid.uuid4()}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Later steps start from the files, also after an executor is lost, and read
-    only the columns they need. The folder is new, and the file system removes
-    it when the application ends. The shuffle files behind it go once it is
+    only the columns they need. The shuffle files behind it go once it is
     written, so that a job of many steps holds those of one step only."""
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4()}"
+    path = f"{shared_folder(spark)}/table"
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
