@@ -5,12 +5,10 @@ Here ranks are built from counts instead:
 
 1. rows are counted per distinct value (a partial aggregate, so a value
    held by a third of the rows costs one row per task);
-2. distinct values are cut into ``buckets`` equal-width ranges between the
-   least and greatest value, a deterministic rule, so every evaluation of
-   the plan places values alike;
-3. a window inside each bucket gives the rows of smaller values in the
-   bucket, and a window over one total per bucket gives the rows of all
-   earlier buckets;
+2. the distinct values are cut into ranges of about equal size, whatever their
+   distribution, and stored, so that later steps see the same ranges;
+3. a window inside each range gives the rows of smaller values in it, and a
+   window over one total per range gives the rows of all earlier ranges;
 4. rank = 1 + rows with a smaller value, joined back by value.
 
 NULL sorts first. Equal values share the lowest rank, as ``rank()`` does.
@@ -21,24 +19,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import stored
 
-def value_ranks(df: DataFrame, value: str, buckets: int = 1024) -> DataFrame:
-    """(_value, _rank) for every distinct non-null value of a numeric column."""
+
+def _in_ranges(counts: DataFrame, *order: str) -> DataFrame:
+    """Store ``counts`` in ranges by ``order``, numbered upwards in ``_b``."""
+    return stored(counts.repartitionByRange(*order).withColumn("_b", F.spark_partition_id()))
+
+
+def value_ranks(df: DataFrame, value: str) -> DataFrame:
+    """(_value, _rank) for every distinct non-null value of a column."""
     v = F.col(value)
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    present = counts.where(v.isNotNull())
-    bounds = present.agg(F.struct(F.min(value).cast("double").alias("lo"),
-                                  F.max(value).cast("double").alias("hi"))).scalar()
-    nulls = counts.where(v.isNull()).agg(F.coalesce(F.sum("_c"), F.lit(0))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
-    scaled = F.floor((v.cast("double") - lo) / (hi - lo) * buckets)
-    bucket = F.when(hi > lo, F.least(scaled, F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    placed = present.withColumn("_b", bucket)
-    before_in_bucket = F.coalesce(F.sum("_c").over(
+    placed = _in_ranges(df.groupBy(value).agg(F.count(F.lit(1)).alias("_c")), value)
+    nulls = placed.where(v.isNull()).agg(F.coalesce(F.sum("_c"), F.lit(0))).scalar()
+    placed = placed.where(v.isNotNull())
+    before_in_range = F.coalesce(F.sum("_c").over(
         Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    within = placed.select(value, "_b", before_in_bucket.alias("_before"))
+    within = placed.select(value, "_b", before_in_range.alias("_before"))
     totals = placed.groupBy("_b").agg(F.sum("_c").alias("_n"))
-    # At most ``buckets`` rows: the running total over buckets is small.
+    # One row per shuffle partition: the running total over ranges is small.
     offsets = totals.select("_b", F.coalesce(F.sum("_n").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     return within.join(F.broadcast(offsets), "_b").select(
@@ -46,39 +45,32 @@ def value_ranks(df: DataFrame, value: str, buckets: int = 1024) -> DataFrame:
         (F.lit(1) + nulls + F.col("_off") + F.col("_before")).cast("long").alias("_rank"))
 
 
-def global_rank(df: DataFrame, value: str, rank_name: str, buckets: int = 1024) -> DataFrame:
+def global_rank(df: DataFrame, value: str, rank_name: str) -> DataFrame:
     """Add ``rank_name``: 1 + the number of rows with a smaller ``value``
     (ascending, NULLs first)."""
-    ranks = value_ranks(df, value, buckets)
+    ranks = value_ranks(df, value)
     joined = df.join(ranks, df[value] == ranks["_value"], "left").drop("_value")
     return joined.withColumn(rank_name, F.coalesce(F.col("_rank"), F.lit(1)).cast("long")).drop("_rank")
 
 
-def group_quantiles(df: DataFrame, group: str, value: str, fractions: dict[str, float],
-                    buckets: int = 1024) -> DataFrame:
+def group_quantiles(df: DataFrame, group: str, value: str, fractions: dict[str, float]) -> DataFrame:
     """Per ``group``: the row count (``_count``) and, for each name -> p,
     the smallest non-null ``value`` with at least a fraction p of the
     group's values at or below it (the nearest-rank percentile).
 
-    Values are counted per (group, value), cut into equal-width buckets
-    between the group's least and greatest value, and ranked with a window
-    per (group, bucket) plus running totals over one row per bucket, so a
+    Values are counted per (group, value), cut into ranges, and ranked with a
+    window per (group, range) plus running totals over one row per range, so a
     group holding a third of all rows is still spread over many tasks."""
     v = F.col(value)
-    counts = df.where(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    per_group = counts.groupBy(group).agg(
-        F.min(value).cast("double").alias("_lo"), F.max(value).cast("double").alias("_hi"),
-        F.sum("_c").alias("_count"))
-    scaled = F.floor((v.cast("double") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets)
-    bucket = F.when(F.col("_hi") > F.col("_lo"), F.least(scaled, F.lit(buckets - 1))).otherwise(0)
-    placed = counts.join(per_group, group).withColumn("_b", bucket.cast("int"))
-    upto_in_bucket = F.sum("_c").over(
+    placed = _in_ranges(df.where(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")), group, value)
+    upto_in_range = F.sum("_c").over(
         Window.partitionBy(group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    within = placed.select(group, "_b", value, "_count", upto_in_bucket.alias("_upto"))
+    within = placed.select(group, "_b", value, upto_in_range.alias("_upto"))
     totals = placed.groupBy(group, "_b").agg(F.sum("_c").alias("_n"))
-    offsets = totals.select(group, "_b", F.coalesce(F.sum("_n").over(
-        Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
+    offsets = totals.select(
+        group, "_b", F.sum("_n").over(Window.partitionBy(group)).alias("_count"),
+        F.coalesce(F.sum("_n").over(Window.partitionBy(group).orderBy("_b").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     cumulative = within.join(offsets, [group, "_b"]).withColumn("_cum", F.col("_off") + F.col("_upto"))
     picks = [F.min(F.when(F.col("_cum") >= F.ceil(F.col("_count") * p), v)).alias(name)
              for name, p in fractions.items()]

@@ -4,11 +4,10 @@ A row matches when its product name's tokens include every token of the
 keyword, in any order (``shoplens.functions.text.tokens``). Relevance is
 BM25 (k1 = 1.2, b = 0.75) over the day's rows.
 
-Many requests at once are answered with an inverted index: the day's rows
-are exploded into (day, token, row) postings and joined with the tokens
-of each distinct query on (day, token); a row is a hit when it matched
-every token of the query. No request is paired with rows of its day that
-share none of its tokens.
+Many requests at once are answered per distinct query and distinct set of
+product name tokens: a day's rows are first counted per token set, so that a
+product sold a million times is one entry. Each query then looks up the sets
+that hold its rarest token, and checks its other tokens there.
 """
 
 from __future__ import annotations
@@ -149,37 +148,30 @@ def page_rows(total: F.Column, page: F.Column, size: F.Column) -> F.Column:
     return F.greatest(F.lit(0), F.least(size, total - (page.cast("long") - 1) * size)).cast("long")
 
 
-def postings(sales: DataFrame) -> DataFrame:
-    """(dt, token, order_detail_id, user_age, user_gender): one row per
-    distinct token of each dated sale row."""
-    return (sales.where(F.col("dt").isNotNull())
-            .select("dt", "order_detail_id", "user_age", "user_gender",
-                    F.explode(F.array_distinct(tokens(F.col("sku_name")))).alias("token")))
-
-
 def query_key(keyword: F.Column) -> F.Column:
     """Tokens that decide a query's hits: distinct and sorted."""
     return F.array_sort(F.array_distinct(tokens(keyword)))
 
 
+HIT_COUNTS = ["total", "under_20", "age_20_29", "age_30_plus", "female", "male"]
+
+
 def batch_hits(queries: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per distinct query (dt, qkey): total and band counts of its hits.
+    """Per distinct query (dt, qkey) with hits: their number and band counts.
 
     ``queries`` has dt and qkey (sorted distinct tokens, non-empty)."""
-    q = (queries.select("dt", "qkey").distinct()
-         .select("dt", "qkey", F.size("qkey").alias("ntok"), F.explode("qkey").alias("token")))
-    matched = (postings(sales).join(q, ["dt", "token"])
-               .groupBy("dt", "qkey", "ntok", "order_detail_id", "user_age", "user_gender")
-               .agg(F.count(F.lit(1)).alias("found"))
-               .where(F.col("found") == F.col("ntok")))
-    age = F.col("user_age")
-    return matched.groupBy("dt", "qkey").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count(F.when(age < 20, 1)).alias("under_20"),
-        F.count(F.when((age >= 20) & (age <= 29), 1)).alias("age_20_29"),
-        F.count(F.when(age >= 30, 1)).alias("age_30_plus"),
-        F.count(F.when(F.col("user_gender") == "F", 1)).alias("female"),
-        F.count(F.when(F.col("user_gender") == "M", 1)).alias("male"))
+    age, gender = F.col("user_age"), F.col("user_gender")
+    counted = {"total": F.lit(True), "under_20": age < 20, "age_20_29": age.between(20, 29), "age_30_plus": age >= 30,
+               "female": gender == "F", "male": gender == "M"}
+    names = (sales.where(F.col("dt").isNotNull()).groupBy("dt", query_key(F.col("sku_name")).alias("have"))
+             .agg(*[F.count_if(c).alias(n) for n, c in counted.items()]))
+    entries = names.select("*", F.explode("have").alias("token"))
+    frequency = entries.groupBy("dt", "token").agg(F.count(F.lit(1)).alias("_names"))
+    rarest = F.min_by("token", F.struct(F.coalesce("_names", F.lit(0)), "token"))
+    wanted = (queries.select("dt", "qkey").distinct().select("dt", "qkey", F.explode("qkey").alias("token"))
+              .join(frequency, ["dt", "token"], "left").groupBy("dt", "qkey").agg(rarest.alias("token")))
+    return (entries.join(wanted, ["dt", "token"]).where(F.size(F.array_except("qkey", "have")) == 0)
+            .groupBy("dt", "qkey").agg(*[F.sum(n).alias(n) for n in HIT_COUNTS]))
 
 
 def keyword_search_batch(requests: DataFrame, sales: DataFrame) -> DataFrame:
@@ -190,7 +182,7 @@ def keyword_search_batch(requests: DataFrame, sales: DataFrame) -> DataFrame:
                            F.coalesce(valid, F.lit(False)).alias("valid"),
                            query_key(F.coalesce(F.col("keyword"), F.lit(""))).alias("qkey"))
     live = reqs.where(F.col("valid") & (F.size("qkey") > 0))
-    # Only days someone searched need postings.
+    # Only days someone searched are counted.
     answers = batch_hits(live, sales.join(live.select("dt").distinct(), "dt", "left_semi"))
     joined = reqs.join(answers, ["dt", "qkey"], "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
@@ -213,7 +205,7 @@ def search_keyword_stats(requests: DataFrame, sales: DataFrame) -> DataFrame:
                     F.array_join(tokens(F.coalesce(F.col("keyword"), F.lit(""))), " ").alias("normalized"),
                     query_key(F.coalesce(F.col("keyword"), F.lit(""))).alias("qkey")))
     live = reqs.where(F.size("qkey") > 0)
-    # Only days someone searched need postings.
+    # Only days someone searched are counted.
     answers = batch_hits(live, sales.join(live.select("dt").distinct(), "dt", "left_semi")).select(
         "dt", "qkey", "total")
     joined = reqs.join(answers, ["dt", "qkey"], "left")

@@ -6,9 +6,10 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, alerts, components, feed_quality, orders, sales, search, users
+from shoplens.operators import activity, alerts, components, feed_quality, orders, ranking, sales, search, users
 from shoplens.sources import app_logs
 from shoplens.streaming import jobs
 from shoplens.streaming.sources import POSTS_SCHEMA, landing_stream, to_folder
@@ -125,3 +126,32 @@ def test_orders_and_users_through_their_changes(spark):
     erased = users.erase_buyers(placed, users.deleted_users(changes))
     got = sorted((r["id"], r["erased"], r["consignee"], r["user_id"]) for r in erased.collect())
     assert got == [(1, True, None, None), (2, False, "B", "p"), (3, False, "C", None)]
+
+
+@pytest.fixture()
+def many_ranges(spark):
+    """Small tables stay in several partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_ranks_and_percentiles_with_one_huge_value(spark, many_ranges):
+    values = [None, *[i // 3 for i in range(3000)], 10**15]
+    rows = spark.createDataFrame([("a", v) for v in values], "day string, v long")
+    ranked = ranking.global_rank(rows, "v", "r").select("v", "r").distinct().collect()
+    assert {r["v"]: r["r"] for r in ranked} == {None: 1, **{i: 2 + 3 * i for i in range(1000)}, 10**15: 3002}
+    assert ranking.value_ranks(rows, "v").count() == 1001
+    ranges = ranking._in_ranges(rows.groupBy("v").count(), "v").groupBy("_b").count().collect()
+    assert max(r["count"] for r in ranges) < 600
+    middle = ranking.group_quantiles(rows, "day", "v", {"half": 0.5, "all": 1.0}).first()
+    assert tuple(middle) == ("a", 3001, 500, 10**15)
+
+
+def test_bulk_search_counts_every_row_of_a_product_name(spark):
+    sold = [(i, "d", "Red Phone Case" if i % 2 else "red phone", 20 + i, "F") for i in range(10)] + [(99, "d", None, 1, "M")]
+    sales_rows = spark.createDataFrame(sold, "order_detail_id int, dt string, sku_name string, user_age int, user_gender string")
+    asked = spark.createDataFrame([("d", ["phone", "red"]), ("d", ["case", "red"]), ("d", ["blue", "red"]), ("e", ["red"])],
+                                  "dt string, qkey array<string>")
+    found = {tuple(r["qkey"]): (r["total"], r["age_20_29"], r["female"]) for r in search.batch_hits(asked, sales_rows).collect()}
+    assert found == {("phone", "red"): (10, 10, 10), ("case", "red"): (5, 5, 5)}
