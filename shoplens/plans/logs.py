@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import abuse_model, alerts, engagement, feed_quality, rings, sketches
+from shoplens.operators import abuse_model, alerts, engagement, feed_quality, recommendations, rings, sketches
 from shoplens.sources import app_logs
 from shoplens.sources.tables import APP_LOG_POSTS, DEVICE_REVIEWS, read_table
 
@@ -134,3 +134,10 @@ def streaming_alert_late_events(spark: SparkSession, base: str, delay_s: int = 6
     late = lag.where(F.col("lag") > delay_s)
     return (late.groupBy("mid", "log_date")
             .agg(F.count(F.lit(1)).alias("late_events"), F.max("lag").alias("max_lag_seconds")))
+
+
+def item_recommendations(spark: SparkSession, base: str, until: str = "2026-03-08 00:00:00") -> DataFrame:
+    """Ten items for every account that it has not used, learned from events before ``until`` (UTC)."""
+    end = F.unix_millis(F.to_timestamp(F.lit(f"{until}+00:00")))
+    events = app_logs.events(read_table(spark, base, APP_LOG_POSTS), dedup=False)
+    return recommendations.unused_items(events.where(F.col("ts") < end))

@@ -4,6 +4,7 @@ forecasts and late counts against plain pandas."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -172,3 +173,15 @@ def test_sale_report_agrees_with_its_parts(spark, data_dir):
         assert {o.name: o.value for o in rep.stat[0].options} == ages
         page = search.search_page(spark, base, keyword=keyword, size=5).collect()
         assert [d.order_detail_id for d in rep.detail] == [p.order_detail_id for p in page]
+
+
+def test_recommended_items_are_the_most_used_ones_that_are_new(spark, base):
+    from collections import Counter
+
+    until = int(dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    events = device_activity.decode_events(spark, base).select("uid", "itemid", "ts").collect()
+    used = {(e.uid, e.itemid) for e in events if e.ts < until and e.uid is not None and e.itemid is not None}
+    by_use = [i for i, _ in sorted(Counter(i for _, i in used).items(), key=lambda x: (-x[1], x[0]))]
+    want = {(u, n + 1, i) for u in {u for u, _ in used}
+            for n, i in enumerate([i for i in by_use if (u, i) not in used][:10])}
+    assert {tuple(r) for r in logs.item_recommendations(spark, base).collect()} == want and want
