@@ -1,8 +1,10 @@
 """Find licence notices by conditional compression.
 
-A block (a line that speaks of rights) is compressed alone and with each licence
-template as dictionary. The template that saves most is the block's likeliest
-licence; comparing their words then confirms it and lists what differs.
+Around every word that speaks of rights, a block is cut that is a little longer
+than the template it is held against. It is compressed alone and with the
+template as dictionary. Of the templates whose words stand in the block, up to the
+last one, the one that saves most names the licence. Line breaks count as spaces,
+so that notices wrapped over lines and those inside long lines are found alike.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import documents
+from shoplens.llm.corpus import documents, slices
 
-#: Words that make a line a candidate, in any case.
-CUES = r"(?i)licen[sc]|copyright|copyleft|spdx|warrant|redistribut|permission is hereby|public domain|all rights"
+#: Words that make a place a candidate, in any case. Every template holds one.
+CUES = (r"(?i)licen[sc]|copyright|copyleft|spdx|warrant|redistribut|permission (?:is hereby|to use)|public domain"
+        r"|all rights|creative commons|\bcc[ -]by\b|gpl")
 
 #: Wordings by SPDX licence id.
 TEMPLATES = [
@@ -41,73 +44,109 @@ TEMPLATES = [
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
     ("LicenseRef-Proprietary", "Copyright. All rights reserved."),
 ]
-#: A winner is confirmed when this share of the shorter wording stands in the other,
-#: and at least so many words; every number in it must agree.
-MIN_SHARE, MIN_WORDS = 0.85, 4
-_WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: This share of a template's words must stand in the text. Numbers and the words
+#: that tell licences apart must all agree.
+MIN_SHARE = 0.85
+TELLING = frozenset("mit isc zlib boost apache bsd gnu gpl lgpl agpl lesser library affero mozilla eclipse artistic sil cc by "
+                    "nc nd sa attribution noncommercial noderivatives noderivs sharealike not no".split())
+#: Numbers and words; "v2", "version 2" and "2.0" are all read as 2.
+_WORD = re.compile(r"\d+(?:\.\d+)*|(?:(?!v\.?\s?\d)[^\W\d_])+", re.IGNORECASE)
 
 
-def candidate_blocks(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, block): lines with a cue; none for null texts."""
-    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("block")))
-    return (docs.where(F.col("text").rlike(CUES))
-            .select("doc_id", F.explode(F.filter(numbered, lambda b: b["block"].rlike(CUES))).alias("b"))
-            .select("doc_id", "b.line", "b.block"))
+def _words(text: str) -> list[tuple[str, int, int]]:
+    """Words as they are compared, with their start and end."""
+    found = ((m[0].lower().replace("licenc", "licens"), *m.span()) for m in _WORD.finditer(text))
+    return [(re.sub(r"(?<=\d)(\.0+)+$", "", w), start, end) for w, start, end in found if w != "version"]
 
 
 class Templates:
-    """Compressors that know one template each, and the templates' words."""
+    """Templates with their words and a compressor that knows each."""
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.plain = zstandard.ZstdCompressor(level=9, write_content_size=False)
-        self.known = [(name, [w.lower() for w in _WORD.findall(text)], zstandard.ZstdCompressor(
+        # The compressor doesn't look up what starts in a dictionary's last eight bytes.
+        self.known = [(name, [w for w, _, _ in _words(text)], zstandard.ZstdCompressor(
             level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-                text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in templates]
-
-    def match(self, block: str) -> tuple[str, int, list[str], list[str]] | None:
-        """(licence, bytes saved, words missing, words added) of the confirmed
-        template that saves most; the first one wins a tie."""
-        data = block.encode("utf-8", "replace")
-        alone = len(self.plain.compress(data))
-        words = [w.lower() for w in _WORD.findall(block)]
-        ranked = sorted(((alone - len(c.compress(data)), -i) for i, (_, _, c) in enumerate(self.known)), reverse=True)
-        for saved, i in ranked:
-            if saved <= 0:
-                break
-            name, wording, _ = self.known[-i]
-            same = [m for m in SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() if m.size]
-            if not same or sum(m.size for m in same) < max(MIN_WORDS, MIN_SHARE * min(len(wording), len(words))):
+                text.encode() + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in templates]
+        self.at: dict[str, list[tuple[int, int]]] = {}
+        for i, (_, wording, _) in enumerate(self.known):
+            for j, word in enumerate(wording):
+                self.at.setdefault(word, []).append((i, j))
+        #: Characters on each side of a cue that hold any template, however it is spaced.
+        self.reach = 2 * max((len(text) for _, text in templates), default=0)
+
+    def notices(self, text: str) -> Iterator[tuple[int, int, str, int, list[str], list[str]]]:
+        """(start, end, licence, bytes saved, words missing, words added) of each
+        notice in order; notices don't overlap."""
+        done = 0
+        for cue in re.finditer(CUES, text):
+            if cue.start() < done:
+                continue
+            low = max(done, cue.start() - self.reach)
+            block = text[low:cue.end() + self.reach]
+            found = self._match(block, cue.start() - low)
+            if found:
+                start, end, *rest = found
+                done = low + end
+                yield low + start, done, *rest
+
+    def _match(self, text: str, cue: int) -> tuple[int, int, str, int, list[str], list[str]] | None:
+        """The confirmed template around the cue that saves most; the first one wins a tie."""
+        words = _words(text)
+        here = next((k for k, (_, _, end) in enumerate(words) if end > cue), None)
+        best = None
+        for i, j in self.at.get(words[here][0], []) if here is not None else []:
+            name, wording, compressor = self.known[i]
+            slack = int(len(wording) * (1 - MIN_SHARE))
+            first = max(0, here - j - slack)
+            near = words[first:here - j + len(wording) + slack]
+            plain = [w for w, _, _ in near]
+            if len(set(wording) & set(plain)) < MIN_SHARE * len(set(wording)) - 1:
+                continue
+            same = [m for m in SequenceMatcher(None, wording, plain, autojunk=False).get_matching_blocks() if m.size]
+            if sum(m.size for m in same) < MIN_SHARE * len(wording):
                 continue
             shared = {k for m in same for k in range(m.a, m.a + m.size)}
             taken = {k for m in same for k in range(m.b, m.b + m.size)}
-            missing = [w for k, w in enumerate(wording) if k not in shared and same[0].a <= k < same[-1].a + same[-1].size]
-            added = [words[k] for k in range(same[0].b, same[-1].b + same[-1].size) if k not in taken]
-            if not any(c.isdigit() for w in missing + added for c in w):
-                return name, saved, missing, added
-        return None
+            missing = [w for k, w in enumerate(wording) if k not in shared]
+            added = [plain[k] for k in range(min(taken), max(taken)) if k not in taken]
+            start, end = near[min(taken)][1], near[max(taken)][2]
+            if (any(w in TELLING or w[0].isdigit() for w in missing + added)
+                    or not start <= max(cue, words[here][1]) < end
+                    or re.match(r"-\w", text[end:end + 2])):  # the name goes on
+                continue
+            data = text[near[0][1]:near[-1][2]].encode("utf-8", "replace")
+            saved = len(self.plain.compress(data)) - len(compressor.compress(data))
+            if saved > 0 and (best is None or (saved, -i) > best[0]):
+                best = (saved, -i), (start, end, name, saved, missing, added)
+        return best and best[1]
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """One row per notice: doc_id, line, license, saved bytes, missing and added
-    words, and the line itself. Documents without one have no row."""
+    """One row per notice: doc_id, the line it starts in, license, saved bytes,
+    missing and added words, and its own text. Documents without one have no row."""
     names = ["doc_id", "line", "license", "saved", "missing", "added", "block"]
-    blocks = candidate_blocks(docs)
-    schema = pa.schema([("license", pa.string()), ("saved", pa.int32()), ("missing", pa.list_(pa.string())),
-                        ("added", pa.list_(pa.string()))])
+    schema = pa.schema([("line", pa.int32()), ("license", pa.string()), ("saved", pa.int32()),
+                        ("missing", pa.list_(pa.string())), ("added", pa.list_(pa.string())), ("block", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Templates(templates)
-        for batch in batches:
-            found = [known.match(b) for b in batch.column("block").to_pylist()]
-            hits = batch.filter(pa.array([f is not None for f in found], pa.bool_()))
-            rows = list(zip(*filter(None, found))) or [[]] * 4
+        for batch in slices(batches):
+            owners, rows = [], []
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                line, at = 1, 0
+                for start, end, *found in known.notices(text):
+                    line, at = line + text.count("\n", at, start), start
+                    owners.append(i)
+                    rows.append((line, *found, text[start:end]))
+            columns = list(zip(*rows)) or [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([
-                hits.column("doc_id"), hits.column("line"), *(pa.array(c, f.type) for c, f in zip(rows, schema)),
-                hits.column("block")], names)
+                batch.column("doc_id").take(pa.array(owners, pa.int64())),
+                *(pa.array(c, f.type) for c, f in zip(columns, schema))], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return blocks.mapInArrow(run, f"doc_id {kind}, line int, license string, saved int, missing array<string>, "
-                                  "added array<string>, block string")
+    return docs.where(F.col("text").rlike(CUES)).select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, line int, license string, saved int, missing array<string>, added array<string>, block string")
 
 
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:

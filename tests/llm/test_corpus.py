@@ -198,3 +198,12 @@ def test_licences_need_their_exact_version(spark, none):
                                   (4, "her driving license expired")], "doc_id long, text string")
     assert [(r["doc_id"], r["line"], r["license"]) for r in licenses.license_notices(docs).collect()] == [(1, 2, "MIT")]
     assert licenses.license_notices(none).count() == 0
+
+
+def test_licences_inside_long_lines_are_all_found(spark):
+    words = made_up(4, 6000).split()
+    words[2000], words[5000] = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    wrapped = "x\nLicensed under the Apache\nLicense, Version 2.0."
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, wrapped)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["line"], r["license"]) for r in licenses.license_notices(docs).collect()) == [
+        (1, 1, "Apache-2.0"), (1, 1, "MIT"), (2, 2, "Apache-2.0")]
