@@ -43,6 +43,7 @@ TEMPLATES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
     ("LicenseRef-Proprietary", "Copyright. All rights reserved."),
+    ("LicenseRef-Proprietary", "All rights reserved."),
 ]
 #: This share of a template's words must stand in the text. Numbers and the words
 #: that tell licences apart must all agree.

@@ -207,3 +207,8 @@ def test_licences_inside_long_lines_are_all_found(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, wrapped)], "doc_id long, text string")
     assert sorted((r["doc_id"], r["line"], r["license"]) for r in licenses.license_notices(docs).collect()) == [
         (1, 1, "Apache-2.0"), (1, 1, "MIT"), (2, 2, "Apache-2.0")]
+
+
+@pytest.mark.parametrize("text", ["All rights reserved.", "Copyright 2020 Some Name. All rights reserved."])
+def test_reserved_rights_are_found(text):
+    assert [n[2] for n in licenses.Templates(licenses.TEMPLATES).notices(text)] == ["LicenseRef-Proprietary"]
