@@ -24,26 +24,76 @@ from shoplens.llm.corpus import documents, slices
 CUES = (r"(?i)licen[sc]|copyright|copyleft|spdx|warrant|redistribut|permission (?:is hereby|to use)|public domain"
         r"|all rights|creative commons|\bcc[ -]by\b|gpl")
 
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met")
+_BSD_2 = (": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+          "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list "
+          "of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+          "distribution. ")
+_GNU = ("{} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+        "Free Software Foundation, either version {} of the License")
+
+#: Names by SPDX licence id, as they follow "under the" and "terms of the".
+NAMES = {
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "Zlib": ["zlib License"], "BSL-1.0": ["Boost Software License 1.0"],
+    "Apache-1.0": ["Apache License 1.0"], "Apache-1.1": ["Apache License 1.1", "Apache Software License 1.1"],
+    "Apache-2.0": ["Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "GPL-2.0": ["GNU General Public License 2", "GNU GPL 2 License"],
+    "GPL-3.0": ["GNU General Public License 3", "GNU GPL 3 License"],
+    "LGPL-2.0": ["GNU Library General Public License 2"], "LGPL-2.1": ["GNU Lesser General Public License 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License 3"], "AGPL-3.0": ["GNU Affero General Public License 3"],
+    "MPL-1.1": ["Mozilla Public License 1.1"], "MPL-2.0": ["Mozilla Public License 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0"], "EPL-2.0": ["Eclipse Public License 2.0"],
+    "CDDL-1.0": ["Common Development and Distribution License 1.0"], "Artistic-2.0": ["Artistic License 2.0"],
+    "EUPL-1.2": ["European Union Public Licence 1.2"], "OFL-1.1": ["SIL Open Font License 1.1"],
+}
+#: Creative Commons licences: the short and the long name by SPDX id.
+CREATIVE_COMMONS = {f"CC-{kind}-{version}": (f"CC {kind} {version}", f"Creative Commons {name} {version}")
+                    for kind, name, versions in [
+                        ("BY", "Attribution", ["3.0", "4.0"]), ("BY-SA", "Attribution-ShareAlike", ["3.0", "4.0"]),
+                        ("BY-ND", "Attribution-NoDerivatives", ["4.0"]), ("BY-NC", "Attribution-NonCommercial", ["4.0"]),
+                        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", ["4.0"]),
+                        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", ["4.0"])]
+                    for version in versions}
+
 #: Wordings by SPDX licence id.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted. THE SOFTWARE IS PROVIDED"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *[(spdx, _GNU.format(what, name, version)) for what in ("This program", "This library") for spdx, name, version in [
+        ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+        ("LGPL-2.0", "Library General Public License", "2"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+        ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3")]],
+    ("LicenseRef-BSD", _BSD),  # all BSD licences begin so
+    ("BSD-2-Clause", _BSD + _BSD_2 + "THIS SOFTWARE IS PROVIDED"),
+    ("BSD-3-Clause", _BSD + _BSD_2 + "3. Neither the name of the copyright holder nor the names of its contributors may "
+                                     "be used to endorse or promote products derived from this software"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
+    ("CC0-1.0", "Creative Commons Zero 1.0"),
+    ("CC0-1.0", "Creative Commons CC0 1.0"),
     ("LicenseRef-Proprietary", "Copyright. All rights reserved."),
     ("LicenseRef-Proprietary", "All rights reserved."),
+    *[(spdx, f"{form} the {name}") for spdx, names in NAMES.items() for name in names for form in ("under", "terms of")],
+    *[(f"{name}-{version}", f"under {the}{name} {version}") for the in ("", "the ") for name, version in [
+        ("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]],
+    *[(spdx, name) for spdx, names in CREATIVE_COMMONS.items() for name in names],
+    *[(spdx, f"SPDX-License-Identifier: {spdx}{end}")
+      for spdx in [*NAMES, *CREATIVE_COMMONS, "CC0-1.0", "0BSD", "Unlicense"]
+      for end in (["", "-only", "-or-later"] if "GPL" in spdx else [""])],
 ]
 #: This share of a template's words must stand in the text. Numbers and the words
 #: that tell licences apart must all agree.
@@ -118,7 +168,8 @@ class Templates:
                 continue
             data = text[near[0][1]:near[-1][2]].encode("utf-8", "replace")
             saved = len(self.plain.compress(data)) - len(compressor.compress(data))
-            if saved > 0 and (best is None or (saved, -i) > best[0]):
+            # A name of a few bytes is too short to shrink.
+            if saved >= 0 and (best is None or (saved, -i) > best[0]):
                 best = (saved, -i), (start, end, name, saved, missing, added)
         return best and best[1]
 

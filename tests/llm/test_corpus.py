@@ -212,3 +212,14 @@ def test_licences_inside_long_lines_are_all_found(spark):
 @pytest.mark.parametrize("text", ["All rights reserved.", "Copyright 2020 Some Name. All rights reserved."])
 def test_reserved_rights_are_found(text):
     assert [n[2] for n in licenses.Templates(licenses.TEMPLATES).notices(text)] == ["LicenseRef-Proprietary"]
+
+
+def test_licences_are_told_apart_to_the_last_word():
+    known = licenses.Templates(licenses.TEMPLATES)
+    for name, text in [*licenses.TEMPLATES, *[
+            ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+            ("Apache-1.1", "Licensed under the Apache License, Version 1.1."), ("GPL-3.0", "released under GPLv3"),
+            ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")]]:
+        assert [n[2] for n in known.notices(f"before it. {text} And after")] == [name]
+    for text in ("Licensed under the Apache License, Version 3.0.", "SPDX-License-Identifier: MIT-0"):
+        assert not list(known.notices(text))
