@@ -5,7 +5,8 @@ numbers and phone numbers. These seeds then teach contexts: the two words in
 front of them. A graph joins every context with the identifier-like values that
 follow it (words with a digit or an ``@``). Scores pass between both sides for a
 few rounds: a context is as good as its values, an unknown value as its best
-contexts. What follows a good context is reported too, though its form is new.
+contexts. What follows a good context is reported too, though its form is new, and
+teaches further contexts in turn, until no new one is found.
 """
 
 from __future__ import annotations
@@ -88,30 +89,50 @@ def found_by_form(docs: DataFrame) -> DataFrame:
             .withColumn("others", free).drop("codes"))
 
 
-def learned_contexts(found: DataFrame) -> DataFrame:
-    """(context, kind, score) of the contexts that reliably precede a kind.
+def _scores(seeds: DataFrame, others: DataFrame, values: DataFrame) -> DataFrame:
+    """(context, kind, score) from (context, value, kind) of the seeds.
 
     Seeds have score 1 for their kind. In each round a context's score is the
-    mean score of its different values, and an unknown value gets the mean score
-    of the contexts it was seen in. Repeated texts count once, as their values
-    are the same."""
-    seen = (found.select(F.explode(F.concat("spans", "others")).alias("s"))
-            .where(F.col("s.context") != "")
-            .select("s.context", "s.value", "s.kind").distinct())
-    edges = stored(seen)
-    seeds = edges.where(F.col("kind") < len(KINDS)).groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds"))
-    values = edges.groupBy("context").agg(F.count(F.lit(1)).alias("values"))
-    # Only contexts with enough different seeds can ever be accepted.
-    able = stored(seeds.where(F.col("seeds") >= MIN_SEEDS).join(values, "context"))
+    mean score of its different values, and one of the ``others`` gets the mean
+    score of the contexts it was seen in."""
+    counts = seeds.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds"))
+    # Only contexts with enough different seeds can be accepted.
+    able = stored(counts.where(F.col("seeds") >= MIN_SEEDS).join(values, "context"))
     scores = able.withColumn("score", F.col("seeds") / F.col("values"))
-    unknown = stored(edges.where(F.col("kind") == len(KINDS)).drop("kind")
-                     .join(able.select("context", "kind"), "context"))
+    unknown = stored(others.join(able.select("context", "kind"), "context"))
     for _ in range(ROUNDS):
         worth = unknown.join(scores, ["context", "kind"]).groupBy("value", "kind").agg(F.avg("score").alias("worth"))
         gained = unknown.join(worth, ["value", "kind"]).groupBy("context", "kind").agg(F.sum("worth").alias("gained"))
         scores = stored(able.join(gained, ["context", "kind"], "left").withColumn(
             "score", (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("values")))
-    return scores.where(F.col("score") >= MIN_SCORE).select("context", "kind", "score")
+    return scores.select("context", "kind", "score")
+
+
+def learned_contexts(found: DataFrame) -> DataFrame:
+    """(context, kind, score) of the contexts that reliably precede a kind.
+
+    The values behind accepted contexts become seeds of the next generation; the
+    last one accepts no new context. Repeated texts count once, as their values are
+    the same."""
+    edges = stored(found.select(F.explode(F.concat("spans", "others")).alias("s"))
+                   .where(F.col("s.context") != "")
+                   .select("s.context", "s.value", "s.kind").distinct())
+    values = stored(edges.groupBy("context").agg(F.count(F.lit(1)).alias("values")))
+    by_form = edges.where(F.col("kind") < len(KINDS))
+    others = edges.where(F.col("kind") == len(KINDS)).drop("kind")
+    seeds, unknown, accepted = by_form, others, None
+    while True:
+        new = _scores(seeds, unknown, values).where(F.col("score") >= MIN_SCORE)
+        if accepted is not None:
+            new = new.join(accepted, ["context", "kind"], "left_anti")
+        new = stored(new)
+        if new.isEmpty():
+            return new if accepted is None else accepted
+        accepted = new if accepted is None else stored(accepted.unionByName(new))
+        taught = stored(others.join(accepted, "context").groupBy("value").agg(
+            F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind")))
+        seeds = by_form.unionByName(others.join(taught, "value"))
+        unknown = others.join(taught, "value", "left_anti")
 
 
 def private_spans(docs: DataFrame) -> DataFrame:

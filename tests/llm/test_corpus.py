@@ -223,3 +223,14 @@ def test_licences_are_told_apart_to_the_last_word():
         assert [n[2] for n in known.notices(f"before it. {text} And after")] == [name]
     for text in ("Licensed under the Apache License, Version 3.0.", "SPDX-License-Identifier: MIT-0"):
         assert not list(known.notices(text))
+
+
+def test_learned_identifiers_teach_further_contexts(spark):
+    # All numbers and codes are made up for the test.
+    texts = [*[f"please call desk +1 555 010 {1000 + i} today" for i in range(20)],
+             *[f"please call desk {c}-HELP now" for c in (11, 12, 13)],
+             *[f"the night line {c}-HELP rings" for c in (11, 12, 13, 21, 22, 23)],
+             *[f"his spare extension {c}-HELP rings" for c in (21, 22, 23, 31)], "in the year 1999 it rained"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned = {s["value"] for r in private_data.private_spans(docs).collect() for s in r["learned"]}
+    assert learned == {f"{c}-HELP" for c in (11, 12, 13, 21, 22, 23, 31)}
