@@ -294,10 +294,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: the least id of each group stays."""
-    groups = near_duplicate_groups(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    extra = sent_if_small(groups.select(F.col("doc_id").alias("_extra")).distinct())
-    return docs.join(extra, docs["doc_id"] == F.col("_extra"), "left_anti")
+    """The documents without near duplicates: one row of each group stays, that with
+    the least id. Rows without an id come last; of rows that share one, any stays."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = stored(near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+                    .select(F.col("doc_id").alias("_member"), F.col("component_id").alias("_group")))
+    # Groups are named by their least row, so those of several rows have others.
+    several = groups.where("_member != _group").select("_group").distinct()
+    members = stored(groups.join(several, "_group").join(rows.select("_row", "doc_id"), F.col("_member") == F.col("_row"))
+                     .select("_group", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("_own")))
+    first = members.groupBy("_group").agg(F.min("_own").alias("_first"))
+    extra = sent_if_small(members.join(first, "_group").where("_own._row != _first._row")
+                          .select(F.col("_own._row").alias("_extra")))
+    return rows.join(extra, F.col("_row") == F.col("_extra"), "left_anti").drop("_row")
 
 
 def duplicate_groups(spark: SparkSession, base: str) -> DataFrame:

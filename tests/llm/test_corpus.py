@@ -234,3 +234,11 @@ def test_learned_identifiers_teach_further_contexts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     learned = {s["value"] for r in private_data.private_spans(docs).collect() for s in r["learned"]}
     assert learned == {f"{c}-HELP" for c in (11, 12, 13, 21, 22, 23, 31)}
+
+
+def test_one_row_of_each_group_stays(spark):
+    text, other = made_up(5, 200), made_up(6, 200)
+    docs = spark.createDataFrame([(None, text), (None, text + " end"), (3, text), (3, text), (4, text), (None, other),
+                                  (None, other), (8, None), (9, None)], "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in near_duplicates.one_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, text), (None, other), (8, None), (9, None)], key=str)
