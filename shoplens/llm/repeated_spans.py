@@ -30,6 +30,8 @@ SPAN, PIECE = 50, 24
 #: Pieces among which an anchor is chosen, and bytes around it that may matter.
 _CHOICE = SPAN - PIECE + 1
 _AROUND = 2 * SPAN - PIECE
+#: Stands before and after a text; no UTF-8 text has it.
+_OUTSIDE = b"\xfe"
 #: Stands for a missing id and for strings that are in no document.
 _NEVER = (1 << 63) - 1
 #: Bytes hashed at once.
@@ -119,11 +121,11 @@ def suffix_order(text: np.ndarray, depth: int = SPAN) -> np.ndarray:
 
 
 def first_documents(pieces: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For surroundings (rows of bytes, 0 where a text ends) and the least document of
+    """For surroundings (rows of bytes, _OUTSIDE beyond a text) and the least document of
     each: the least document in which each SPAN-byte string of a row starts."""
     rows, width = pieces.shape
     starts = width - SPAN + 1
-    flat = np.where(pieces > 0, pieces, 255).ravel()
+    flat = np.where(pieces > 0, pieces, 255).ravel()  # no text has 255
     least = np.repeat(owners[:, None], starts, 1)
     order = suffix_order(flat)
     row, offset = np.divmod(order, width)
@@ -179,7 +181,7 @@ def _surroundings(texts: DataFrame) -> DataFrame:
                     h, p = h[chosen], p[chosen] - (SPAN - PIECE)
                     if not len(h):
                         continue
-                    padded = np.frombuffer(bytes(SPAN) + body + bytes(SPAN), np.uint8)
+                    padded = np.frombuffer(_OUTSIDE * SPAN + body + _OUTSIDE * SPAN, np.uint8)
                     near = np.lib.stride_tricks.sliding_window_view(padded, _AROUND)[p + SPAN]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(h), pa.array(np.full(len(h), keys[first + i])), pa.array(np.full(len(h), ids[first + i])),
@@ -202,8 +204,8 @@ def _repeats(groups: DataFrame) -> DataFrame:
             several = np.repeat(sizes > 1, sizes)
             if several.any():
                 least[several] = first_documents(pieces[several], owners[several])
-            edges = np.flatnonzero((pieces == 0).any(1))  # strings over a text's end are none
-            over = np.lib.stride_tricks.sliding_window_view(pieces[edges] == 0, SPAN, 1).any(2)
+            edges = np.flatnonzero((pieces == _OUTSIDE[0]).any(1))  # strings over a text's end are none
+            over = np.lib.stride_tricks.sliding_window_view(pieces[edges] == _OUTSIDE[0], SPAN, 1).any(2)
             least[edges] = np.where(over, _NEVER, least[edges])
             change = np.ones(least.shape, bool)
             change[:, 1:] = least[:, 1:] != least[:, :-1]

@@ -242,3 +242,10 @@ def test_one_row_of_each_group_stays(spark):
                                   (None, other), (8, None), (9, None)], "doc_id long, text string")
     kept = [(r["doc_id"], r["text"]) for r in near_duplicates.one_of_each_group(docs).collect()]
     assert sorted(kept, key=str) == sorted([(3, text), (None, other), (8, None), (9, None)], key=str)
+
+
+def test_repeats_with_null_characters_are_removed(spark):
+    # The null character is put in on purpose.
+    passage = made_up(7, 6) + "\0" + made_up(8, 6)
+    docs = spark.createDataFrame([(1, passage), (2, "Q" + passage + "Z")], "doc_id long, text string")
+    assert [(r["removed"], bytes(r["kept"])) for r in repeated_spans.removed_repeats(docs).collect()] == [(len(passage), b"QZ")]
