@@ -56,7 +56,7 @@ def _powers(n: int) -> np.ndarray:
 
 class Positions:
     """The positions of some words, read in one direction, at which an edit can stand:
-    those in the second half. One element per position in all arrays."""
+    those in the second half. All other arrays have one element per position."""
 
     def __init__(self, words: list[str], backward: bool):
         words = [w[::-1] for w in words] if backward else words
@@ -67,6 +67,8 @@ class Positions:
         at = np.arange(len(letters)) - starts[word]
         sums = np.cumsum(_mixed(letters) * _powers(int(lengths.max(initial=0)))[at], dtype=np.uint64)
         self.sums = np.concatenate([np.zeros(1, np.uint64), sums])
+        #: The last node of each word.
+        self.ends = self.sums[starts + lengths] - self.sums[starts] + _mixed(2 * lengths + backward)
         half = (lengths + 1) // 2 if backward else lengths // 2
         chosen = at >= half[word]
         self.index = np.flatnonzero(chosen)
@@ -155,7 +157,7 @@ def neighbours(words: DataFrame, longest: int) -> DataFrame:
                   .where((step == 0) | F.col("child").isNotNull())
                   .withColumn("node", F.coalesce("child", "node"))
                   .drop("parent", "taken", "child", f"step{level}"))
-    ends = _rows(words, ["end"], lambda p: [p.word[(last := p.left == 1)], (p.node() + p.step(0, 1))[last]])
+    ends = _rows(words, ["end"], lambda p: [np.arange(len(p.ends)), p.ends])
     own = words.select("id", "word", "n")
     near = own.select(F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     found = (states.join(ends.withColumnRenamed("id", "near_id"), F.col("node") == F.col("end"))
