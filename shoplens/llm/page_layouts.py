@@ -32,8 +32,8 @@ PARTS = {
     "NOTICE": '<div [class|id]="[cookie|cookie-notice|consent|notice|alert|popup|gdpr|newsletter]"><p>[We use cookies on this site. @s|@s|'
               'Subscribe to our newsletter.]</p><button>Accept</button></div>',
     "FORM": '<form rest class="[search|login|subscribe|contact|]"><label>[Search|E-mail|Name|@w]</label><input><p>@s</p><button>Send</button></form>',
-    "REMARKS": _in('<h3>[Comments|3 replies|@w]</h3>{<div class="[comment|reply]"><span class="author">@w</span><p>[@s|@p]</p>'
-                   '<a href="/x">Reply</a></div>}', 'section rest class="[comments|responses]"', 'div rest id="[comments|discussion|disqus]"',
+    "REMARKS": _in('[<h3>[Comments|3 replies|@w]</h3>{<div class="[comment|reply]"><span class="author">@w</span><p>[@s|@p]</p>'
+                   '<a href="/x">Reply</a></div>}|{<p>[@s|@p]</p>}]', 'section rest class="[comments|responses]"', 'div rest id="[comments|discussion|disqus]"',
                    'ol rest class="comment-list"'),
     "SHARE": '<div rest class="[share|social|tags|breadcrumbs|byline|meta|pagination]">{<a href="/x">@w</a> }</div>',
     "BODY": '[<p>@w.</p>|]{<p>[@p|@p|@s|<b>@s</b><br>@p|@p <a href="/x">@w</a> @s|<em>@w</em>]</p>}[<h2>@w</h2><p>@p</p>|<h3>@s</h3><p>@p</p>|'
@@ -43,7 +43,7 @@ PARTS = {
 
 LAYOUTS = [
     "MENU[ADVERT|]<article main><h1>@s</h1>BODY</article>FOOT",
-    "MENU ADVERT<article main><h1>[@w|@s]</h1>{<p>[@w|@s]</p>}</article>[FOOT|]",
+    "MENU ADVERT<article main><h1>[@w|@s]</h1>{<p>[@w|@s]</p>}[REMARKS|]</article>[FOOT|]",
     "HEAD MENU<main main><article><header><h1>@s</h1></header>BODY[<aside rest><p>@s</p></aside>|]BODY</article></main>SIDE FOOT",
     'NOTICE HEAD MENU<div class="[content|container|wrapper]"><div main class="[post|entry|article-body|story|post-content|entry-content]"><h1>@s</h1>'
     "BODY</div>[SHARE|][REMARKS|]</div>SIDE[FORM|]FOOT",
