@@ -90,33 +90,31 @@ class Positions:
         return self.sums[self.index + skipped + size] - self.sums[self.index + skipped]
 
 
-def _rows(words: DataFrame, fields: list[str], made: Callable[[Positions], list[np.ndarray]]) -> DataFrame:
-    """Rows of whole numbers made from the positions of all words, in both directions;
-    the first column holds the word's id."""
+def _rows(words: DataFrame, backward: bool, fields: list[str], made: Callable[[Positions], list[np.ndarray]]) -> DataFrame:
+    """Rows of whole numbers made from the positions of all words; the first column holds
+    the word's id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 20_000):
             ids, texts = batch.column("id").to_numpy(), batch.column("word").to_pylist()
             ends = np.cumsum([len(t) for t in texts]) // LETTERS
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-                for backward in (False, True):
-                    positions = Positions([texts[i] for i in part], backward)
-                    word, *columns = made(positions)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[part][word]), *(pa.array(c.view(np.int64)) for c in columns)],
-                                                     ["id", *fields])
+                word, *columns = made(Positions([texts[i] for i in part], backward))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[part][word]), *(pa.array(c.view(np.int64)) for c in columns)],
+                                                 ["id", *fields])
 
     schema = T.StructType([T.StructField(f, T.LongType()) for f in ["id", *fields]])
     return words.select("id", "word").mapInArrow(run, schema)
 
 
-def letter_edges(words: DataFrame) -> DataFrame:
+def letter_edges(words: DataFrame, backward: bool) -> DataFrame:
     """(node, letter, child): the edges of one letter."""
     def made(p: Positions) -> list[np.ndarray]:
         return [p.word, p.node(), p.letter.astype(np.int64), p.node() + p.step(0, 1)]
 
-    return _rows(words, ["parent", "other", "child"], made).drop("id").repartition("parent").distinct()
+    return _rows(words, backward, ["parent", "other", "child"], made).drop("id").repartition("parent").distinct()
 
 
-def level_edges(words: DataFrame, level: int) -> DataFrame:
+def level_edges(words: DataFrame, backward: bool, level: int) -> DataFrame:
     """(node, step, child): the edges over 2^level letters that walks of such a level take."""
     def made(p: Positions) -> list[np.ndarray]:
         p_left = p.left & -p.left
@@ -124,10 +122,10 @@ def level_edges(words: DataFrame, level: int) -> DataFrame:
         node, step = p.node()[at], p.step(0, np.where(p_left == 1 << level, 1 << level, 0))[at]
         return [p.word[at], node, step, node + step]
 
-    return _rows(words, ["parent", "taken", "child"], made).drop("id").repartition("parent", "taken").distinct()
+    return _rows(words, backward, ["parent", "taken", "child"], made).drop("id").repartition("parent", "taken").distinct()
 
 
-def frontier(words: DataFrame, levels: int, deleted: bool) -> DataFrame:
+def frontier(words: DataFrame, backward: bool, levels: int, deleted: bool) -> DataFrame:
     """(id, node, letter, step0, step1, ...): all words at all their edits. A step is 0
     where the rest of the word has no level of that size."""
     names = [f"step{j}" for j in range(levels)]
@@ -140,28 +138,33 @@ def frontier(words: DataFrame, levels: int, deleted: bool) -> DataFrame:
             steps.append((step * np.uint64(INVERSE) if deleted else step)[kept])
         return [p.word[kept], p.node(int(deleted))[kept], p.letter.astype(np.int64)[kept], *steps]
 
-    return _rows(words, ["node", "letter", *names], made)
+    return _rows(words, backward, ["node", "letter", *names], made)
 
 
-def neighbours(words: DataFrame, longest: int) -> DataFrame:
-    """Pairs of words (columns ``id``, ``word``, ``n``) that differ by one edit, each in
-    both orders: ``word``, ``near``, ``near_n``. ``longest`` is the greatest word length."""
-    levels = max(1, ((longest + 1) // 2).bit_length())
-    replaced = frontier(words, levels, deleted=False)
-    replaced = (replaced.join(letter_edges(words), (F.col("node") == F.col("parent")) & (F.col("other") > F.col("letter")))
+def walked(words: DataFrame, backward: bool, levels: int) -> DataFrame:
+    """Ids of words and of those that they reach by an edit, in the tries of one direction."""
+    replaced = frontier(words, backward, levels, deleted=False)
+    replaced = (replaced.join(letter_edges(words, backward), (F.col("node") == F.col("parent")) & (F.col("other") > F.col("letter")))
                 .withColumn("node", F.col("child")).select("id", "node", *replaced.columns[3:]))
-    states = replaced.unionByName(frontier(words, levels, deleted=True).drop("letter"))
+    states = replaced.unionByName(frontier(words, backward, levels, deleted=True).drop("letter"))
     for level in range(levels):
         step = F.col(f"step{level}")
-        states = (states.join(level_edges(words, level), (F.col("node") == F.col("parent")) & (step == F.col("taken")), "left")
+        states = (states.join(level_edges(words, backward, level), (F.col("node") == F.col("parent")) & (step == F.col("taken")), "left")
                   .where((step == 0) | F.col("child").isNotNull())
                   .withColumn("node", F.coalesce("child", "node"))
                   .drop("parent", "taken", "child", f"step{level}"))
-    ends = _rows(words, ["end"], lambda p: [np.arange(len(p.ends)), p.ends])
+    ends = _rows(words, backward, ["end"], lambda p: [np.arange(len(p.ends)), p.ends])
+    return states.join(ends.withColumnRenamed("id", "near_id"), F.col("node") == F.col("end")).select("id", "near_id")
+
+
+def neighbours(words: DataFrame, longest: int) -> DataFrame:
+    """Pairs of words (columns ``id``, ``word``, ``n``) that differ by one edit, each in
+    both orders: ``word``, ``near``, ``near_n``. ``longest`` is the greatest word length."""
+    levels = max(1, ((longest + 1) // 2).bit_length())
+    forward, backward = (stored(walked(words, direction, levels)) for direction in (False, True))
     own = words.select("id", "word", "n")
     near = own.select(F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    found = (states.join(ends.withColumnRenamed("id", "near_id"), F.col("node") == F.col("end"))
-             .select("id", "near_id").join(own, "id").join(near, "near_id")
+    found = (forward.union(backward).join(own, "id").join(near, "near_id")
              .where(F.levenshtein("word", "near", 1) == 1))
     both = F.array(F.struct("word", "near", "near_n"),
                    F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
