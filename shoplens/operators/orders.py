@@ -226,26 +226,40 @@ def current_state(changes: DataFrame, columns: list[str]) -> DataFrame:
             .select("id", *[F.col(f"s.{c}").alias(c) for c in columns], "s.last_change_id"))
 
 
-def order_lifecycle(changes: DataFrame) -> DataFrame:
-    """One row per order id: its last status, and when it was first created, paid,
-    shipped and cancelled, and deleted if that came last. Times are those at which
-    the database logged the changes; NULL for what never happened."""
-    version = F.struct("executed_at", "change_id", "row_no")
+# The first time of each of these is kept per order.
+STEPS = ["created_at", "paid_at", "shipped_at", "cancelled_at"]
+
+
+def lifecycle_parts(changes: DataFrame) -> DataFrame:
+    """What some changes tell about each order: the first time of each step and the
+    ``last`` change. Parts of the same order can be merged in any order."""
     image = F.col("event_type") != "DELETE"
 
-    def first(when: F.Column) -> F.Column:
-        return F.min(F.when(when, F.col("executed_at")))
+    def first(when: F.Column, name: str) -> F.Column:
+        return F.min(F.when(when, F.col("executed_at"))).alias(name)
+
+    return changes.where(F.col("id").isNotNull()).groupBy("id").agg(
+        first(F.col("event_type") == "INSERT", "created_at"),
+        *[first(image & (F.col("order_status") == code), name) for code, name in zip(("1002", "1004", "1003"), STEPS[1:])],
+        F.max(F.struct("executed_at", "change_id", "row_no", "order_status", "event_type")).alias("last"))
 
-    def status(code: str) -> F.Column:
-        return first(image & (F.col("order_status") == code))
 
-    per_order = changes.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.max_by(F.struct("order_status", "event_type", "executed_at"), version).alias("last"),
-        first(F.col("event_type") == "INSERT").alias("created_at"),
-        status("1002").alias("paid_at"), status("1004").alias("shipped_at"), status("1003").alias("cancelled_at"))
-    return per_order.select(
-        "id", "last.order_status", "created_at", "paid_at", "shipped_at", "cancelled_at",
-        F.when(F.col("last.event_type") == "DELETE", F.col("last.executed_at")).alias("deleted_at"))
+def merged_lifecycle(parts: DataFrame) -> DataFrame:
+    """One part per order. The same part twice changes nothing."""
+    return parts.groupBy("id").agg(*[F.min(c).alias(c) for c in STEPS], F.max("last").alias("last"))
+
+
+def lifecycle(parts: DataFrame) -> DataFrame:
+    """One row per order from its merged parts: its last status, when it was first
+    created, paid, shipped and cancelled, and deleted if that came last. Times are those
+    at which the database logged the changes; NULL for what never happened."""
+    deleted = F.when(F.col("last.event_type") == "DELETE", F.col("last.executed_at"))
+    return parts.select("id", "last.order_status", *STEPS, deleted.alias("deleted_at"))
+
+
+def order_lifecycle(changes: DataFrame) -> DataFrame:
+    """The life of every order, from all of its changes (see ``lifecycle``)."""
+    return lifecycle(lifecycle_parts(changes))
 
 
 def hourly_forecast(hourly: DataFrame) -> DataFrame:

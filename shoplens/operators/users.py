@@ -10,17 +10,26 @@ PROFILE = ["login_name", "user_level", "birthday", "gender"]
 PERSONAL = ["user_id", "consignee", "consignee_tel", "delivery_address"]
 
 
-def user_history(changes: DataFrame) -> DataFrame:
-    """Every stored profile of each user with the time it was valid: from its own
-    change up to, not including, the user's next one (NULL while it still holds).
-    ``version`` counts a user's profiles from 1; deletes end one, but are none."""
+def user_versions(changes: DataFrame) -> DataFrame:
+    """Every change to a user with the time from which it held up to, not including, the
+    user's next one (NULL while it still holds). ``version`` counts a user's profiles
+    from 1. Deletes end a profile, but are none: ``profile`` is false."""
     order = Window.partitionBy("id").orderBy("executed_at", "change_id", "row_no")
     profile = F.col("event_type") != "DELETE"
     return (changes.where(F.col("id").isNotNull())
-            .select("id", profile.alias("profile"), F.count(F.when(profile, 1)).over(order).alias("version"),
-                    F.col("executed_at").alias("valid_from"), F.lead("executed_at").over(order).alias("valid_to"),
-                    *PROFILE)
-            .where("profile").drop("profile"))
+            .select("id", "change_id", "row_no", "executed_at", "event_type", profile.alias("profile"),
+                    F.count(F.when(profile, 1)).over(order).alias("version"),
+                    F.lead("executed_at").over(order).alias("valid_to"), *PROFILE))
+
+
+def profiles(versions: DataFrame) -> DataFrame:
+    """The profiles among ``user_versions``."""
+    return versions.where("profile").select("id", "version", F.col("executed_at").alias("valid_from"), "valid_to", *PROFILE)
+
+
+def user_history(changes: DataFrame) -> DataFrame:
+    """Every profile of each user with the time it was valid."""
+    return profiles(user_versions(changes))
 
 
 def deleted_users(changes: DataFrame) -> DataFrame:
