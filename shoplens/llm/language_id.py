@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from shoplens.llm.corpus import documents, remainder, slices
 
 ORDER = 4
-#: About this many characters per language are learned from (whole texts, drawn
-#: by a hash of their ids); more would not change the models noticeably.
-SAMPLE = 2_000_000
+#: About this many characters per language are learned from, drawn by a hash in
+#: pieces of at most PIECE; more would not change the models noticeably.
+SAMPLE, PIECE = 2_000_000, 2_000
 #: Nats per character above the language's own mean at which a text is
 #: rejected, and how many standard errors come on top for short texts.
 SLACK, ERRORS = 1.0, 4.0
@@ -125,19 +125,24 @@ def fit(language: str, texts: list[str]) -> LetterModel:
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> list[LetterModel]:
     """A model per language from (doc_id, text, lang); rows without any of text
-    and lang are left out. Each language's texts are drawn so that they hold about
-    ``sample`` characters, which bounds what one task and the driver get."""
+    and lang are left out. Texts are cut into short pieces, of which each language gets
+    as many as hold about ``sample`` characters. That bounds what one task and the driver
+    get, and a language of few, very long texts is learned like any other."""
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     totals = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
     rates = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, sample / n))])
     if not totals:
         return []
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 20)) / float(1 << 20)
-    chosen = known.where(draw < F.try_element_at(rates, F.col("lang"))).select("doc_id", "text", "lang")
+    size = max(1, min(PIECE, sample // 100))
+    numbers = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / size).cast("int"))
+    drawn = lambda n: F.pmod(F.xxhash64("doc_id", F.lit("language"), n), F.lit(1 << 20)) / float(1 << 20)
+    chosen = (known.withColumn("rate", F.try_element_at(rates, F.col("lang")))
+              .select("doc_id", "lang", "text", F.explode(F.filter(numbers, lambda n: drawn(n) < F.col("rate"))).alias("piece"))
+              .select("doc_id", "lang", "piece", F.substring("text", F.col("piece") * size + 1, F.lit(size)).alias("text")))
     schema = "lang string, part string, n int, keys binary, numbers binary"
 
     def learn(group: pa.Table) -> pa.Table:
-        rows = group.sort_by("doc_id")
+        rows = group.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
         m = fit(rows["lang"][0].as_py(), rows["text"].to_pylist())
         out = [(m.language, "scale", 0, b"", np.array([m.mean, m.spread]).tobytes())]
         for n in range(ORDER):

@@ -249,3 +249,15 @@ def test_repeats_with_null_characters_are_removed(spark):
     passage = made_up(7, 6) + "\0" + made_up(8, 6)
     docs = spark.createDataFrame([(1, passage), (2, "Q" + passage + "Z")], "doc_id long, text string")
     assert [(r["removed"], bytes(r["kept"])) for r in repeated_spans.removed_repeats(docs).collect()] == [(len(passage), b"QZ")]
+
+
+def test_languages_of_few_long_texts_are_learned(spark):
+    """However small the sample, each language gets its share of it."""
+    texts = {"en": "the of and that with this from have", "de": "der und nicht eine auch sich werden über"}
+    rows = ([(i, made_up(i, 60_000, texts["en"]), "en") for i in range(3)] + [(i, made_up(i, 40, texts["de"]), "de") for i in range(3, 53)]
+            + [(99, made_up(99, 300_000, "bonjour merci votre toujours"), "fr")])
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language_id.train(labelled, sample=5000)
+    assert {m.language for m in models} == {"en", "de", "fr"}
+    kept = language_id.identified(labelled, models).where("lang_pred = lang and not rejected").count()
+    assert kept == len(rows)
