@@ -10,7 +10,7 @@ from shoplens.operators import activity as act
 from shoplens.operators import dashboard, feed_quality, orders as ops, sales as sale_ops, segments, sketches, users
 from shoplens.plans.logs import log_collector
 from shoplens.sources import app_logs, change_feed as feed
-from shoplens.sources.tables import APP_LOG_POSTS, DB_CHANGES, PROVINCES, read_table
+from shoplens.sources.tables import DB_CHANGES, PROVINCES, app_log_posts, read_table
 
 DEFAULT_DAY = "2026-03-05"
 DEFAULT_AS_OF = "2026-03-09"
@@ -212,7 +212,7 @@ def orphan_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _dau(spark: SparkSession, base: str) -> DataFrame:
-    posts = read_table(spark, base, APP_LOG_POSTS)
+    posts = app_log_posts(spark, base)
     return act.first_startups(app_logs.startups(posts, dedup=False))
 
 

@@ -18,3 +18,13 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(base, name))
+
+
+def app_log_posts(spark: SparkSession, base: str) -> DataFrame:
+    """The log posts, ready to be parsed on all cores.
+
+    Input that comes in fewer partitions than there are cores (one small file) is
+    dealt out by post_id first; larger input keeps its file splits and isn't shuffled."""
+    posts = read_table(spark, base, APP_LOG_POSTS)
+    cores = spark.sparkContext.defaultParallelism
+    return posts.repartition(cores, "post_id") if posts.rdd.getNumPartitions() < cores else posts
