@@ -45,8 +45,9 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
         pa.default_memory_pool().release_unused()
 
 
-def sent_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+def sent_if_small(df: DataFrame, rows: int = 1_000_000, size: Column | None = None) -> DataFrame:
     """``df``, written, to be sent to every task when it has at most ``rows`` rows;
-    beyond that, it is joined by a shuffle."""
+    beyond that, it is joined by a shuffle. ``size`` tells how many a row counts for."""
     df = stored(df)
-    return F.broadcast(df) if df.count() <= rows else df
+    counted = df.agg(F.coalesce(F.sum(F.lit(1) if size is None else size), F.lit(0))).first()[0]
+    return F.broadcast(df) if counted <= rows else df

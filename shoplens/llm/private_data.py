@@ -2,7 +2,8 @@
 
 Four kinds are found by their form: e-mail addresses, IP addresses, card
 numbers and phone numbers. These seeds then teach contexts: the two words in
-front of them. A graph joins every context with the identifier-like values that
+front of them, however far away, where ``#`` stands for a word with a digit or an
+``@``. A graph joins every context with the identifier-like values that
 follow it (words with a digit or an ``@``). Scores pass between both sides for a
 few rounds: a context is as good as its values, an unknown value as its best
 contexts. What follows a good context is reported too, though its form is new, and
@@ -11,10 +12,12 @@ teaches further contexts in turn, until no new one is found.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import documents, sent_if_small
+from shoplens.llm.corpus import bound, documents, sent_if_small
 from shoplens.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,8 +33,10 @@ OCTETS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-
 
 #: A context must precede this many different seeds, and be this sure of a kind.
 MIN_SEEDS, MIN_SCORE, ROUNDS = 3, 0.8, 3
-#: Characters before a value in which its two context words are sought.
-REACH = 80
+#: Distances at which running totals are joined; enough for an array of any length.
+DISTANCES = [1 << k for k in range(31)]
+#: Code points in a block of a text that is cut up to be put together anew.
+BLOCK = 256
 
 _SPAN = "array<struct<start:int,kind:int,end:int,value:string,context:string>>"
 
@@ -44,49 +49,82 @@ def _is_card(match: Column) -> Column:
     return F.length(_digits(match)).between(14, 19) & F.call_function("luhn_check", _digits(match))
 
 
-def _spans(text: Column, pattern: str, kind: int, valid, needs: Column) -> Column:
-    """Valid matches with their code-point positions and the two words before.
-
-    Splitting at the pattern gives the gaps between matches; adding up lengths
-    of gaps and matches gives positions. ``needs`` is a cheap test that spares
-    the search in most texts."""
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-
-    def step(seen: Column, piece: Column) -> Column:
-        start = seen["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        before = F.regexp_extract(F.lower(F.right(piece["gap"], F.lit(REACH))), r"(\S+\s+\S+)\s+\S?$", 1)
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        piece["match"].alias("value"), before.alias("context"))
-        found = F.when(piece["match"].isNotNull() & valid(piece["match"]), F.concat(seen["found"], F.array(span)))
-        return F.struct(end.alias("at"), found.otherwise(seen["found"]).alias("found"))
-
-    none = F.array().cast(_SPAN)
-    return F.when(needs, F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")),
-                                     step, lambda s: s["found"])).otherwise(none)
-
-
-def base_spans(text: Column) -> Column:
-    """Spans of the four forms, by start and then kind; ends are exclusive."""
-    digit = text.rlike("[0-9]")
-    return F.sort_array(F.concat(
-        _spans(text, EMAIL, 0, lambda m: F.lit(True), text.contains("@")),
-        _spans(text, IP, 1, lambda m: m.rlike(OCTETS), digit & text.contains(".")),
-        _spans(text, CARD, 2, _is_card, digit),
-        _spans(text, PHONE, 3, lambda m: F.length(_digits(m)).between(10, 15), text.contains("+"))))
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array: each pass joins entries twice as far apart, so
+    that n entries take log2(n) passes and not n copies of a growing list."""
+    return bound(values, lambda v: F.aggregate(
+        F.slice(F.array(*map(F.lit, DISTANCES)), 1, F.ceil(F.log2(F.greatest(F.size(v), F.lit(1)))).cast("int")), v,
+        lambda seen, d: F.transform(seen, lambda x, i: F.when(i >= d, join(x, F.get(seen, i - d))).otherwise(x))))
+
+
+def _context(before: Column) -> Column:
+    """The last two words in lower case, or '' where neither is a plain word."""
+    pair = F.regexp_extract(before, r"(?<!\S)(\S++\s++\S++)\s++\S?\z", 1)
+    plain = F.regexp_replace(F.regexp_replace(F.lower(pair), r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+", "#"), r"\s+", " ")
+    return F.when(plain == "# #", "").otherwise(plain)
+
+
+def _with_spans(df: DataFrame, name: str, pattern: str, kind: int, valid: Callable[[Column], Column],
+                needs: Column) -> DataFrame:
+    """Add the valid matches in ``body`` with their code-point positions and contexts.
+
+    Splitting at the pattern gives the gaps between matches; running totals of
+    their lengths give positions. A context may lie before the two previous matches'
+    ends, so these belong to the text it is sought in. ``needs`` is a cheap test that
+    spares the search in most texts."""
+    pieces = F.arrays_zip(F.split("body", pattern, -1).alias("gap"),
+                          F.regexp_extract_all("body", F.lit(pattern), F.lit(0)).alias("match"))
+    sizes = F.transform("_pieces", lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["match"]), F.lit(0)))
+
+    def span(pieces: Column, ends: Column, piece: Column, i: Column) -> Column:
+        end, last = F.get(ends, i), F.get(pieces, i - 1)
+        before = F.concat(*[F.coalesce(part, F.lit("")) for part in (
+            F.get(pieces, i - 2)["match"], last["gap"], last["match"], piece["gap"])])
+        return F.when(piece["match"].isNotNull() & valid(piece["match"]), F.struct(
+            (end - F.length(piece["match"])).alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
+            piece["match"].alias("value"), _context(before).alias("context")))
+
+    return (df.withColumn("_pieces", F.when(needs, pieces))
+            .withColumn("_sizes", sizes)
+            .withColumn("_ends", _running(F.col("_sizes"), lambda a, b: a + b))
+            .withColumn(name, bound(F.struct("_pieces", "_ends"), lambda b: F.transform(
+                b["_pieces"], lambda p, i: span(b["_pieces"], b["_ends"], p, i))))
+            .withColumn(name, F.coalesce(F.filter(name, lambda s: s.isNotNull()), F.array()).cast(_SPAN))
+            .drop("_pieces", "_sizes", "_ends"))
+
+
+def _outside(df: DataFrame) -> DataFrame:
+    """Add ``others``: the ``codes`` that no span overlaps. Among all of them by start, a
+    code is free if earlier spans end before it and later ones start behind it."""
+    is_span = lambda s: s["kind"] < len(KINDS)
+    ends = F.transform("_all", lambda s: F.when(is_span(s), s["end"]).otherwise(0))
+    starts = F.reverse(F.transform("_all", lambda s: F.when(is_span(s), s["start"]).otherwise(F.lit(2**31 - 1))))
+    free = lambda b, s, i: ~is_span(s) & (F.get(b["_reached"], i) <= s["start"]) & (
+        F.get(b["_ahead"], F.size(b["_all"]) - 1 - i) >= s["end"])
+    return (df.withColumn("_all", F.sort_array(F.concat("spans", "codes")))
+            .withColumn("_ends", ends).withColumn("_starts", starts)
+            .withColumn("_reached", _running(F.col("_ends"), F.greatest))
+            .withColumn("_ahead", _running(F.col("_starts"), F.least))
+            .withColumn("others", bound(F.struct("_all", "_reached", "_ahead"), lambda b: F.filter(
+                b["_all"], lambda s, i: free(b, s, i)))))
 
 
 def found_by_form(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, spans, others): ``others`` are identifier-like words
-    outside the spans. A null text counts as empty."""
-    text = F.coalesce("text", F.lit(""))
-    codes = _spans(F.col("body"), CODE, 4, lambda m: F.lit(True), F.col("body").rlike("[0-9@]"))
-    free = F.filter("codes", lambda c: ~F.exists("spans", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    return (docs.select("doc_id", text.alias("body"))
-            .select("doc_id", F.xxhash64("body").alias("text_hash"), base_spans(F.col("body")).alias("spans"),
-                    codes.alias("codes"))
-            .withColumn("others", free).drop("codes"))
+    """(doc_id, text_hash, spans, others): ``spans`` of the four forms by start and then
+    kind, their ends exclusive; ``others`` are identifier-like words outside the spans.
+    A null text counts as empty."""
+    body = F.col("body")
+    digit, always = body.rlike("[0-9]"), lambda m: F.lit(True)
+    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
+    for name, pattern, kind, valid, needs in (
+            ("email", EMAIL, 0, always, body.contains("@")),
+            ("ip", IP, 1, lambda m: m.rlike(OCTETS), digit & body.contains(".")),
+            ("card", CARD, 2, _is_card, digit),
+            ("phone", PHONE, 3, lambda m: F.length(_digits(m)).between(10, 15), body.contains("+")),
+            ("codes", CODE, 4, always, digit | body.contains("@"))):
+        found = _with_spans(found, name, pattern, kind, valid, needs)
+    return (_outside(found.withColumn("spans", F.sort_array(F.concat(*KINDS))))
+            .select("doc_id", F.xxhash64("body").alias("text_hash"), "spans", "others"))
 
 
 def _scores(seeds: DataFrame, others: DataFrame, values: DataFrame) -> DataFrame:
@@ -160,32 +198,46 @@ def as_text(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by ``<KIND>``; overlapping spans are
-    replaced once, by the first one's kind."""
+def _redacted(df: DataFrame) -> DataFrame:
+    """Add ``_clean``: ``_text`` with each of ``_spans`` replaced by ``<KIND>``.
+    Overlapping spans are replaced once, by the first one's kind.
+
+    What lies between spans is read from blocks of the text, since finding a position
+    in a text means counting from its start."""
     names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
+    block = lambda at: F.floor(at / BLOCK).cast("int")
+
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        near = F.array_join(F.slice(blocks, block(start) + 1, block(end) - block(start) + 1), "")
+        return F.substring(near, start % BLOCK + 1, end - start)
 
-    def step(done: Column, s: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        mark = F.when(s["start"] >= done["at"], F.get(names, s["kind"])).otherwise("")
-        return F.struct(F.greatest(s["end"], done["at"]).alias("at"),
-                        F.concat(done["parts"], F.array(between, mark)).alias("parts"))
+    def replaced(b: Column, span: Column, i: Column) -> Column:
+        done = F.coalesce(F.get(b["_reached"], i - 1), F.lit(0))
+        return F.when(span["start"] >= done, F.concat(
+            between(b["_blocks"], done, span["start"]), F.get(names, span["kind"]))).otherwise("")
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(spans, start, step, lambda d: F.concat(
-        F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))
+    parts = bound(F.struct("_blocks", "_reached", "_spans"), lambda b: F.concat(
+        F.transform(b["_spans"], lambda s, i: replaced(b, s, i)),
+        F.array(between(b["_blocks"], F.element_at(b["_reached"], -1), F.length("_text")))))
+    return (df.withColumn("_blocks", F.when(F.col("_spans").isNotNull(), F.regexp_extract_all(
+                "_text", F.lit("(?s).{1,%d}" % BLOCK), F.lit(0))))
+            .withColumn("_ends", F.transform("_spans", lambda s: s["end"]))
+            .withColumn("_reached", _running(F.col("_ends"), F.greatest))
+            .withColumn("_clean", F.when(F.col("_spans").isNull(), F.col("_text")).otherwise(F.array_join(parts, ""))))
 
 
 def without_private_data(docs: DataFrame) -> DataFrame:
     """The documents with personal data replaced; n_chars follows the text.
     Texts without any stay as they are, null ones too."""
-    spans = (private_spans(docs).select("doc_id", "text_hash", F.sort_array(F.concat("spans", "learned")).alias("_spans"))
+    places = F.transform(F.sort_array(F.concat("spans", "learned")), lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    spans = (private_spans(docs).select("doc_id", "text_hash", places.alias("_spans"))
              .where(F.size("_spans") > 0).distinct()
              .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
-    spans = sent_if_small(spans, 250_000)
+    spans = sent_if_small(spans, 1_000_000, F.size("_spans"))
     same = F.col("_doc.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("_doc.text") == F.col("_hash"))
-    clean = F.when(F.col("_spans").isNull(), F.col("_doc.text")).otherwise(redacted(F.col("_doc.text"), F.col("_spans")))
-    boxed = docs.select(F.struct("*").alias("_doc")).join(spans, same, "left").select("_doc", clean.alias("_clean"))
+    boxed = _redacted(docs.select(F.struct("*").alias("_doc")).join(spans, same, "left")
+                      .select("_doc", "_spans", F.col("_doc.text").alias("_text")))
     new = {"text": F.col("_clean"), "n_chars": F.when(
         F.col("_clean").eqNullSafe(F.col("_doc.text")), F.col("_doc.n_chars")).otherwise(F.length("_clean"))}
     return boxed.select(*[new.get(c, F.col(f"_doc.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
