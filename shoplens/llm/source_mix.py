@@ -1,8 +1,8 @@
 """Mix sources to target weights.
 
-Every source gets a target number of words. A document is expected to appear
-``target / source size`` times; the whole part of that is certain, and the rest
-is drawn by Pareto order sampling: documents are ranked by the odds of a random
+Every source gets a target number of words. Within it, documents that repeat their
+own words less are preferred: how often a document is expected to appear is in
+proportion to its preference. The whole part of that is certain, and the rest is drawn by Pareto order sampling: documents are ranked by the odds of a random
 number divided by the odds of their inclusion, and taken in that order until the
 source's target is reached. The random number is a hash of the document's id, so
 reruns agree.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import WORD, documents
+from shoplens.llm.corpus import WORD, bound, documents, words
 from shoplens.session import stored
 
 #: Weights of the sources in code-point order, repeating.
@@ -28,6 +28,12 @@ def n_words(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
+def variety(text: Column) -> Column:
+    """From a half (one word over and over) to 1 (no word twice, or no words)."""
+    share = bound(words(text), lambda w: F.try_divide(F.size(F.array_distinct(w)), F.size(w)))
+    return (1 + F.coalesce(share, F.lit(1.0))) / 2
+
+
 def source_targets(sized: DataFrame, weights=WEIGHTS, share: float = SHARE,
                    max_copies: int = MAX_COPIES) -> DataFrame:
     """(source, source_size, target): ``share`` of all words dealt by weight.
@@ -51,12 +57,29 @@ def source_targets(sized: DataFrame, weights=WEIGHTS, share: float = SHARE,
                          F.when(full, F.col("cap")).otherwise(F.least("cap", level * F.col("weight"))).alias("target"))
 
 
+def _levels(small: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """Add ``level`` to the sources' targets: documents expected ``level * preference``
+    times, but at most ``max_copies`` times, add up to the target.
+
+    With preferences in falling order, it is the greatest of ``(target left after the
+    earlier ones at most copies) / (preferred words from here on)``. A source has one row
+    per hundredth of preference here."""
+    classes = (small.groupBy(F.col("source").alias("_class"), "preference").agg(F.sum("size").alias("in_class"))
+               .join(targets.select("source", "target"), F.col("source").eqNullSafe(F.col("_class"))))
+    falling = Window.partitionBy("source").orderBy(F.desc("preference"))
+    earlier = F.sum("in_class").over(falling) - F.col("in_class")
+    onwards = F.sum(F.col("in_class") * F.col("preference")).over(falling.rowsBetween(0, Window.unboundedFollowing))
+    levels = (classes.withColumn("at", F.try_divide(F.col("target") - max_copies * earlier, onwards))
+              .groupBy(F.col("source").alias("_level")).agg(F.max("at").alias("level")))
+    return targets.join(levels, F.col("source").eqNullSafe(F.col("_level"))).drop("_level")
+
+
 def _ranked(sized: DataFrame, targets: DataFrame, seed: int, max_copies: int) -> DataFrame:
     """Join each row's source target and add certain copies and the rank of one more."""
     joined = sized.join(targets.withColumnRenamed("source", "_source"),
                         F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     expected = F.least(F.lit(float(max_copies)), F.coalesce(
-        F.try_divide(F.col("target") * F.col("preference"), F.col("preferred_size")), F.lit(0.0)))
+        F.round(F.col("level") * F.col("preference"), 9), F.lit(0.0)))
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     chance = F.col("expected") - F.col("whole")
     inclusion, random = chance / (1 - chance), draw / (1 - draw)
@@ -70,17 +93,16 @@ def mix(docs: DataFrame, size: Column, preference: Column | None = None, weights
         share: float = SHARE, max_copies: int = MAX_COPIES, seed: int = 7) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` to documents.
 
-    ``preference`` (positive) makes some documents likelier than others of their
-    source. Null sources form one source; rows of size 0 may be taken freely;
+    ``preference`` (0.01 to 1, read in hundredths; null counts as 1) makes some documents
+    likelier than others of their source. Null sources form one source; rows of size 0 may be taken freely;
     equal ids get the same rank, so repeated rows at the cut are taken together;
     an empty table stays empty. Only ids, sources and sizes are shuffled: the
     cut is one row per source, joined back to the documents."""
-    liking = F.lit(1.0) if preference is None else preference.cast("double")
+    liking = F.lit(1.0) if preference is None else F.coalesce(
+        F.least(F.lit(1.0), F.greatest(F.lit(0.01), F.round(preference.cast("double"), 2))), F.lit(1.0))
     small = stored(docs.select("doc_id", "source", size.alias("size"), liking.alias("preference")))
-    liked = small.groupBy(F.col("source").alias("_liked")).agg(
-        F.sum(F.col("size") * F.col("preference")).alias("preferred_size"))
-    targets = source_targets(small, weights, share, max_copies)
-    targets = stored(targets.join(liked, F.col("source").eqNullSafe(F.col("_liked"))).drop("_liked"))
+    targets = stored(source_targets(small, weights, share, max_copies))
+    targets = stored(_levels(small, targets, max_copies))
     ranked = _ranked(small, targets, seed, max_copies)
 
     # Sum sizes by range of the rank, and find the range where the target is reached.
@@ -116,13 +138,14 @@ def mix(docs: DataFrame, size: Column, preference: Column | None = None, weights
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it was taken."""
     boxed = docs.select(F.struct("*").alias("_doc"), "doc_id", "source", "text")
-    return (mix(boxed, n_words(F.col("text"))).where(F.col("copies") > 0)
+    return (mix(boxed, n_words(F.col("text")), variety(F.col("text"))).where(F.col("copies") > 0)
             .select("_doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("_doc.*"))
 
 
 def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     """Words that the mix takes of every document."""
-    sized = stored(documents(spark, base).select("doc_id", "source", n_words(F.col("text")).alias("words")))
-    return (mix(sized, F.col("words"))
+    sized = stored(documents(spark, base).select("doc_id", "source", n_words(F.col("text")).alias("words"),
+                                                  variety(F.col("text")).alias("variety")))
+    return (mix(sized, F.col("words"), F.col("variety"))
             .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
