@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -122,9 +123,16 @@ def test_tree_gives_a_distribution_and_learns(spark, docs, none):
     assert np.allclose((10.0 ** tree.cost).sum(1), 1, atol=1e-3)
     own, other = tree.score([made_up(1, 120).encode(), b"zqj " * 150])
     assert own > other
-    scored = context_tree.scored(docs.drop("score"), counts).collect()
-    assert len(scored) == docs.count() and all(r["score"] < 0 for r in scored)
-    assert context_tree.scored(docs.drop("score"), context_tree.counted(none)).count() == docs.count()
+    scored = context_tree.scored(docs.withColumn("found", F.lit("own")), counts).collect()
+    assert len(scored) == docs.count() and all(r["score"] < 0 and r["found"] == "own" for r in scored)
+    trained = Counter(w for r in known.collect() for w in [*(r["text"] or "").lower().encode().split(), None])
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    for r in scored:
+        tokens = [*(texts[r["doc_id"]] or "").lower().encode().split(), None]
+        total, kinds = sum(trained.values()), len(trained)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(w in trained for w in tokens), total)
+        assert np.isclose(r["base_score"], sum(np.log10((trained[w] + 1) / (total + kinds + 1)) for w in tokens))
+    assert context_tree.scored(docs, context_tree.counted(none)).count() == docs.count()
 
 
 def test_languages_are_told_apart(spark, none):
