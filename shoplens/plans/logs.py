@@ -53,7 +53,7 @@ def device_window_activity(spark: SparkSession, base: str, length_s: int = 30,
                            slide_s: int = 5) -> DataFrame:
     """Per device and sliding window: coupon accounts and items, actions,
     and whether a product was viewed."""
-    return alerts.device_window_activity(app_logs.events(app_log_posts(spark, base)), length_s, slide_s)
+    return alerts.device_window_activity(app_logs.events(app_log_posts(spark, base), dedup=False), length_s, slide_s)
 
 
 def raw_coupon_alerts(spark: SparkSession, base: str, length_s: int = 30, slide_s: int = 5,

@@ -1,4 +1,4 @@
-"""Window activity merged from panes equals that of all events in every window."""
+"""Window activity taken from blocks of windows equals that of all events in every window."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import random
 import pytest
 
 from shoplens.operators import alerts
+from shoplens.plans import logs
 
 
 @pytest.mark.parametrize("length,slide", [(30, 5), (300, 60), (30, 30), (30, 20), (7, 3)])
@@ -27,3 +28,24 @@ def test_events_are_shuffled_once(spark):
     events = spark.createDataFrame([(1, "m", "u", "coupon", "i", 5)], "post_id long, mid string, uid string, evid string, itemid string, ts long")
     plan = alerts.device_window_activity(events)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_redelivered_events_count_once(spark):
+    """Copies are dropped where windows are made, not by a shuffle of their own."""
+    rows = [(n, "m", f"u{n % 4}", "coupon", "i", 1000 * (n // 3)) for n in range(60)]
+    schema = "post_id long, mid string, uid string, evid string, itemid string, ts long"
+    once, twice = [alerts.device_window_activity(spark.createDataFrame(r, schema)) for r in (rows, rows + rows[::-1])]
+    assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))
+
+
+def test_only_events_are_gathered(spark):
+    """Windows, of which an event has several, are neither grouped nor sorted."""
+    events = spark.createDataFrame([(1, "m", "u", "coupon", "i", 5)], "post_id long, mid string, uid string, evid string, itemid string, ts long")
+    plan = alerts.device_window_activity(events)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
+
+
+@pytest.mark.parametrize("job", [logs.device_window_activity])
+def test_posts_are_not_shuffled_to_drop_copies(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [mid" in plan and "Aggregate [post_id" not in plan
