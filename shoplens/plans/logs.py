@@ -59,7 +59,7 @@ def device_window_activity(spark: SparkSession, base: str, length_s: int = 30,
 def raw_coupon_alerts(spark: SparkSession, base: str, length_s: int = 30, slide_s: int = 5,
                       veto: str | None = alerts.VETO) -> DataFrame:
     """Every window meeting the coupon-abuse rule, before throttling."""
-    return alerts.raw_coupon_alerts(app_logs.events(app_log_posts(spark, base)), length_s, slide_s,
+    return alerts.raw_coupon_alerts(app_logs.events(app_log_posts(spark, base), dedup=False), length_s, slide_s,
                                     veto=veto)
 
 
