@@ -76,7 +76,7 @@ def coupon_alerts_long(spark: SparkSession, base: str) -> DataFrame:
 
 def coupon_alerts(spark: SparkSession, base: str, length_s: int = 30, slide_s: int = 5) -> DataFrame:
     """Coupon-abuse alerts, at most one per device and minute."""
-    return alerts.coupon_alerts(app_logs.events(app_log_posts(spark, base)), length_s, slide_s)
+    return alerts.coupon_alerts(app_logs.events(app_log_posts(spark, base), dedup=False), length_s, slide_s)
 
 
 def alert_precision(spark: SparkSession, base: str) -> DataFrame:
