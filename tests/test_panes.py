@@ -45,7 +45,7 @@ def test_only_events_are_gathered(spark):
     assert plan.count("Aggregate [") == 1
 
 
-@pytest.mark.parametrize("job", [logs.device_window_activity, logs.raw_coupon_alerts, logs.coupon_alerts])
+@pytest.mark.parametrize("job", [logs.device_window_activity, logs.raw_coupon_alerts, logs.coupon_alerts, logs.alert_precision])
 def test_posts_are_not_shuffled_to_drop_copies(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [mid" in plan and "Aggregate [post_id" not in plan
