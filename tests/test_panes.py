@@ -24,7 +24,7 @@ def test_panes_equal_windows(spark, length, slide):
 
 
 def test_events_are_shuffled_once(spark):
-    """One exchange by device and block serves panes and windows."""
+    """One exchange by device and block serves all windows."""
     events = spark.createDataFrame([(1, "m", "u", "coupon", "i", 5)], "post_id long, mid string, uid string, evid string, itemid string, ts long")
     plan = alerts.device_window_activity(events)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
