@@ -3,11 +3,13 @@
 A byte is eight binary decisions. In every context (the bytes before it) each
 decision has a Krichevsky-Trofimov estimate, and the estimates of all context
 lengths are mixed by how well they predicted the training texts: a node's weight
-is that of its own estimate against the product of its children.
+is that of its own estimate against the product of its children. A decision that
+a context never saw takes the chances of the next shorter one.
 
-All training texts are counted on the cluster. The tree keeps the ``NODES`` most
-frequent contexts of all lengths, whatever the corpus size; rarer ones share a
-leaf beside their kept siblings.
+Every context of the training texts counts, however rare. Runs of bytes are dealt
+out by the last two bytes of their context, so a part of the cluster's work holds
+whole subtrees; only contexts of at most one byte are joined on the driver. Texts
+are dealt into buckets, which ask once for the cost of each different run.
 
 Beside the model's score stands a word-count baseline. Frequent words are looked
 up in the scoring task; the counts of the others come by a join.
@@ -15,6 +17,7 @@ up in the scoring task; the counts of the others come by a join.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,14 +33,17 @@ from shoplens.llm.corpus import documents, remainder, slices
 from shoplens.session import stored
 
 DEPTH = 6
-NODES = 40_000
+#: Contexts of at least so many bytes are weighted in groups that share these bytes.
+SHARED = 2
+#: Runs weighted at once, unless a group has more.
+RUNS = 300_000
 #: Words in at least one of so many places are looked up without a join.
 FREQUENT = 1 << 20
 #: The end of a text, and what stands before its start; no UTF-8 text has it.
 EDGE = b"\xff"
-#: Bytes counted or scored at once, which bounds a worker's memory, and
-#: positions looked up at once, which stay in a processor's cache.
-CHUNK, STEP = 6 << 20, 1 << 18
+#: Bytes counted at once and looked up at once, which bounds a worker's memory, and
+#: the size of a bucket of texts.
+CHUNK, STEP, BUCKET = 6 << 20, 1 << 20, 24 << 20
 #: Columns that scoring adds.
 RESULTS = ("score", "n_tokens", "n_known", "train_tokens", "base_score")
 #: Stands for a text's end among the words, none of which is empty.
@@ -49,44 +55,48 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace").lower()
 
 
-def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The texts in order, in groups of about CHUNK bytes; none is cut."""
+def _chunks(texts: list[bytes], most: int = CHUNK) -> Iterator[list[bytes]]:
+    """The texts in order, in groups of about ``most`` bytes; none is cut."""
     group, size = [], 0
     for text in texts:
         group.append(text)
         size += len(text)
-        if size >= CHUNK:
+        if size >= most:
             yield group
             group, size = [], 0
     if group:
         yield group
 
 
-def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts with DEPTH edges before and after each, where each text's
-    positions start (its end included), and how many it has."""
+def byte_runs(texts: list[bytes]) -> np.ndarray:
+    """For every byte and end of the texts in order, the DEPTH bytes before it, the
+    nearest highest, and the byte itself lowest."""
     edge = EDGE * DEPTH
     flat = np.frombuffer(edge + b"".join(t + edge for t in texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
-    starts = DEPTH + np.concatenate([[0], np.cumsum(sizes + DEPTH)[:-1]]).astype(np.int64)
-    return flat, starts, sizes + 1
-
-
-def gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of DEPTH + 1 bytes (the newest lowest) and their counts."""
-    flat, starts, sizes = _joined(texts)
+    starts = DEPTH + np.cumsum(sizes + DEPTH) - sizes - DEPTH
     counted = np.zeros(len(flat) + 1, np.int8)
     counted[starts] += 1
-    counted[starts + sizes] -= 1
+    counted[starts + sizes + 1] -= 1
     use = np.cumsum(counted[:-1], dtype=np.int8)[DEPTH:] > 0
-    grams = np.zeros(int(use.sum()), np.int64)
-    for k in range(DEPTH + 1):
+    grams = flat[DEPTH:][use].astype(np.int64)
+    for k in range(1, DEPTH + 1):
         part = flat[DEPTH - k:len(flat) - k][use].astype(np.int64)
-        part <<= 8 * k
+        part <<= 8 * (DEPTH + 1 - k)
         grams |= part
-    grams.sort()
-    heads = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-    return grams[heads], np.diff(np.append(heads, len(grams)))
+    return grams
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys of a sorted array and the sums of their counts."""
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[heads], np.add.reduceat(n, heads)
+
+
+def gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Different ``byte_runs`` and their counts."""
+    grams = np.sort(byte_runs(texts))
+    return _summed(grams, np.ones(len(grams), np.int64))
 
 
 def counted(docs: DataFrame) -> DataFrame:
@@ -126,105 +136,234 @@ def _block(n: np.ndarray) -> np.ndarray:
 
 def _zero(n: np.ndarray) -> np.ndarray:
     """Probability that the next bit is a zero."""
-    return ((n[..., 0] + 0.5) / (n.sum(-1) + 1.0)).astype(np.float32)
+    return (n[..., 0] + 0.5) / (n.sum(-1) + 1.0)
+
+
+def _mixed(own: np.ndarray, product: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability by a node's own estimate and its children, and the weight of the former."""
+    both = np.logaddexp(own, product) - np.log(2)
+    return both, np.exp(own - np.log(2) - both)
+
+
+@dataclass
+class Chances:
+    """Of decisions: the part of a zero's chance that is settled, the weight left to
+    longer contexts, and the chance where no longer context saw the decision."""
+
+    sure: np.ndarray
+    left: np.ndarray
+    zero: np.ndarray
+
+    def __getitem__(self, at) -> Chances:
+        return Chances(self.sure[at], self.left[at], self.zero[at])
+
+    def longer(self, n: np.ndarray, weight: np.ndarray) -> Chances:
+        """Those of contexts one byte longer, with their counts and weights."""
+        own = _zero(n)
+        sure, left = self.sure + self.left * weight * own, self.left * (1 - weight)
+        return Chances(sure, left, np.where(n.sum(-1) > 0, sure + left * own, self.zero))
 
 
 @dataclass
 class ContextTree:
-    """``child[node, byte]`` is the context longer by that byte, or -1;
-    ``cost[node, byte]`` is log10 of the byte's mixed probability where ``node``
-    is the longest kept context. The last row of ``child`` leads nowhere."""
+    """The contexts of at most one byte. ``chances`` has a row for each last byte and a
+    column for each decision (the bits before it, after a leading one); ``cost[last, byte]``
+    is log10 of a byte's probability where no longer context saw it."""
 
-    child: np.ndarray
+    chances: Chances
     cost: np.ndarray
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text, its end included."""
-        flat, starts, sizes = _joined(texts)
-        child, cost = self.child.ravel(), self.cost.ravel()
-        logs = np.zeros(len(flat), np.float32)
-        for at in range(DEPTH, len(flat), STEP):
-            end = min(at + STEP, len(flat))
-            node = np.zeros(end - at, np.int32)
-            longest = node
-            for k in range(1, DEPTH + 1):
-                node = child[node * 256 + flat[at - k:end - k]]
-                longest = np.maximum(longest, node)
-            logs[at:end] = cost[longest * 256 + flat[at:end]]
-        marks = np.stack([starts, starts + sizes], 1).ravel()
-        return np.add.reduceat(np.append(logs, np.float32(0)), marks, dtype=np.float64)[::2]
-
-
-def build(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> ContextTree:
-    """From (context, byte, count) arrays for each length from 0 to DEPTH. Every
-    kept context's shorter ones are kept too, as they are at least as frequent."""
-    keys = [np.unique(np.append(c, 0) if d == 0 else c) for d, (c, _, _) in enumerate(levels)]
-    offsets = np.cumsum([0, *map(len, keys)])
-    nodes = int(offsets[-1])
-    parents = [np.zeros(1, np.int64)]
-    child = np.full((nodes + 1, 256), -1, np.int32)
-    for d in range(len(levels)):
-        if d:
-            parents.append(np.searchsorted(keys[d - 1], keys[d] & ((1 << 8 * (d - 1)) - 1)))
-            child[offsets[d - 1] + parents[d], keys[d] >> 8 * (d - 1)] = offsets[d] + np.arange(len(keys[d]))
-    cost = np.zeros((nodes, 256), np.float32)
+        """log10 probability of each text, its end included, by its last bytes alone."""
+        grams = [byte_runs([t]) for t in texts]
+        return np.array([self.cost[g >> 8 * DEPTH, g & 255].sum() for g in grams])
+
+
+def _weighted(grams: np.ndarray, n: np.ndarray, bit: int) -> Iterator[tuple]:
+    """For one of a byte's decisions and contexts from the longest to SHARED bytes: the
+    decisions, their counts, log probabilities and weights, and each run's or child's place."""
+    keys, below, mixed = grams, None, None
+    for d in range(DEPTH, SHARED - 1, -1):
+        if d < DEPTH:
+            keys = keys >> 16 << 8 | keys & 255
+            order = np.argsort(keys, kind="stable")
+            keys, n = _summed(keys[order], n[order])
+        nodes = keys >> 8 - bit
+        first = np.append(True, nodes[1:] != nodes[:-1])
+        place = np.cumsum(first) - 1
+        nodes = nodes[first]
+        split = np.bincount(place * 2 + (keys >> 7 - bit & 1), n, 2 * len(nodes)).reshape(-1, 2)
+        own, weight = _block(split), np.ones(len(nodes))
+        if below is None:
+            mixed = own
+        else:
+            place = np.searchsorted(nodes, below >> 8 + bit << bit | below & (1 << bit) - 1)
+            mixed, weight = _mixed(own, np.bincount(place, mixed, len(nodes)))
+        yield nodes, split, mixed, weight, place
+        below = nodes
+
+
+def _decision(nodes: np.ndarray, bit: int) -> np.ndarray:
+    """The place of decisions in contexts of SHARED bytes among those of their last byte."""
+    return nodes >> 8 * (SHARED - 1) + bit << 8 | 1 << bit | nodes & (1 << bit) - 1
+
+
+def run_costs(tree: ContextTree, grams: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each run's last byte after the others. The runs are
+    sorted and all that share the last SHARED bytes of context; n is 0 for those not learnt from."""
+    cost = np.zeros(len(grams))
     for bit in range(8):
-        # Of every context: the chance of a zero by its own estimate and by that of
-        # its rarer continuations, and the weight of its own estimate.
-        own_zero, rest_zero, own_weight = [], [], []
-        below = longer = None
-        for d in range(len(levels) - 1, -1, -1):  # from the longest contexts
-            context, byte, n = levels[d]
-            split = np.bincount(np.searchsorted(keys[d], context) * (2 << bit) + (byte >> 7 - bit), n,
-                                len(keys[d]) * (2 << bit)).reshape(len(keys[d]), 1 << bit, 2)
-            own = _block(split)
-            rest, weight, mixed = split, np.ones_like(own), own
-            if longer is not None and len(longer):
-                rest, product = split.copy(), np.zeros_like(own)
-                np.subtract.at(rest, parents[d + 1], longer)
-                np.add.at(product, parents[d + 1], below)
-                has_children = np.bincount(parents[d + 1], minlength=len(own))[:, None] > 0
-                both = np.logaddexp(own, product + _block(rest)) - np.log(2)
-                mixed = np.where(has_children, both, own)
-                weight = np.where(has_children, np.exp(own - np.log(2) - both), 1.0)
-            own_zero.insert(0, _zero(split))
-            rest_zero.insert(0, _zero(rest))
-            own_weight.insert(0, weight.astype(np.float32))
-            below, longer = mixed, split
-        sure, left = np.zeros_like(own_zero[0]), np.ones_like(own_weight[0])
-        for d in range(len(levels)):  # from the shortest: mix along each path
-            if d:
-                sure, left = sure[parents[d]], left[parents[d]]
-            sure = sure + left * own_weight[d] * own_zero[d]
-            left = left * (1 - own_weight[d])
-            zero = sure + left * rest_zero[d]
-            p = np.log10(np.stack([zero, 1 - zero], 2)).reshape(len(zero), 2 << bit)
-            cost[offsets[d]:offsets[d + 1]] += np.repeat(p, 128 >> bit, axis=1)
-    return ContextTree(child, cost)
-
-
-def _least_count(contexts: DataFrame) -> int:
-    """The count that at most NODES contexts reach."""
-    sizes = contexts.groupBy("all").agg(F.count(F.lit(1)).alias("contexts")).orderBy(F.desc("all")).limit(NODES + 1)
-    rows = sizes.toArrow()
-    fitting = np.flatnonzero(np.cumsum(rows["contexts"].to_numpy()) <= NODES)
-    return int(rows["all"][fitting[-1]].as_py()) if len(fitting) else 1 << 62
+        levels = list(_weighted(grams, n, bit))
+        chances = Chances(*(x.ravel() for x in (tree.chances.sure, tree.chances.left, tree.chances.zero)))
+        places = [_decision(levels[-1][0], bit), *(level[4] for level in levels[:0:-1])]
+        for (_, split, _, weight, _), place in zip(reversed(levels), places):
+            chances = chances[place].longer(split, weight)
+        zero = chances.zero[levels[0][4]]
+        cost += np.log10(np.where(grams >> 7 - bit & 1, 1 - zero, zero))
+    return cost
+
+
+def _blocks(grams: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """Sorted runs as (head, tails): one row for all with the same upper three bytes, with the
+    other four in a binary value, and the same cut of further columns of four bytes a run."""
+    heads = np.flatnonzero(np.append(True, grams[1:] >> 32 != grams[:-1] >> 32)) if len(grams) else grams
+    ends = pa.py_buffer((np.append(heads, len(grams)) * 4).astype(np.int32))
+    return [pa.array(grams[heads] >> 32), *(
+        pa.Array.from_buffers(pa.binary(), len(heads), [None, ends, pa.py_buffer(c)])
+        for c in (grams.astype(np.uint32), *columns))]
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Different runs in order and their counts, from what ``_dealt`` gives, cut only where the
+    last SHARED bytes of context change."""
+    shift = 8 * (DEPTH + 1 - SHARED)
+    held, size, wanted = [], 0, RUNS
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        grams, n = map(np.concatenate, zip(*held))
+        order = np.argsort(grams, kind="stable")
+        return _summed(grams[order], n[order])
+
+    for batch in batches:
+        gram, tail, n = (batch.column(c) for c in ("gram", "tails", "n"))
+        tails = tail.to_pylist()
+        times = np.array([len(t) // 4 for t in tails], np.int64)
+        held.append((np.repeat(gram.to_numpy(), times) | np.frombuffer(b"".join(tails), np.uint32),
+                     np.repeat(n.to_numpy(), times)))
+        size += len(held[-1][0])
+        if size >= wanted:
+            grams, n = merged()
+            cut = int(np.searchsorted(grams, grams[-1] >> shift << shift))
+            if cut:
+                yield grams[:cut], n[:cut]
+            held, size = [(grams[cut:], n[cut:])], len(grams) - cut
+            wanted = max(RUNS, 2 * size)
+    if size:
+        yield merged()
+
+
+def _learnt(counts: DataFrame) -> DataFrame:
+    """The runs of ``counted`` texts as (gram, tails, n); a tail of zeros leaves a run as it is."""
+    return counts.where(F.col("gram").isNotNull()).select("gram", F.lit(bytes(4)).alias("tails"), "n")
+
+
+def _dealt(runs: DataFrame) -> DataFrame:
+    """(gram, tails, n) in order, with all runs that share the last SHARED bytes of context in one place."""
+    return runs.repartition(F.shiftright("gram", 8 * (DEPTH + 1 - SHARED))).sortWithinPartitions("gram")
 
 
 def train(counts: DataFrame) -> ContextTree:
-    """Build the tree from ``counted`` training texts. At most NODES contexts
-    reach the driver, with the counts of what follows them."""
-    grams = (counts.where(F.col("gram").isNotNull())
-             .select("n", F.col("gram").bitwiseAND(255).cast("int").alias("byte"), F.explode(F.array(*[
-                 F.struct(F.lit(d).alias("d"), F.shiftright("gram", 8).bitwiseAND((1 << 8 * d) - 1).alias("context"))
-                 for d in range(DEPTH + 1)])).alias("c"))
-             .select("c.*", "byte", "n"))
-    contexts = stored(grams.groupBy("d", "context").agg(F.sum("n").alias("all")))
-    frequent = contexts.where(F.col("all") >= _least_count(contexts)).drop("all")
-    rows = (grams.join(F.broadcast(frequent), ["d", "context"])  # at most NODES rows
-            .groupBy("d", "context", "byte").agg(F.sum("n").alias("n")).toArrow())
-    depth, context, byte, n = (rows[c].to_numpy() for c in ("d", "context", "byte", "n"))
-    return build([(context[depth == d], byte[depth == d], n[depth == d]) for d in range(DEPTH + 1)])
+    """Weigh all contexts of ``counted`` training texts. One row for each decision after each
+    last byte reaches the driver, at most 65,280."""
+    names = ["decision", "zeros", "ones", "mixed"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, n in _groups(batches):
+            for bit in range(8):
+                *_, (nodes, split, mixed, _, _) = _weighted(grams, n, bit)
+                decisions, place = np.unique(_decision(nodes, bit), return_inverse=True)
+                sums = [np.bincount(place, x) for x in (split[:, 0], split[:, 1], mixed)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (decisions, *sums)], names)
+
+    rows = stored(_dealt(_learnt(counts))
+                  .mapInArrow(run, "decision long, zeros double, ones double, mixed double")
+                  .groupBy("decision").agg(*[F.sum(c).alias(c) for c in names[1:]])).toArrow()
+    sums = np.zeros((1 << 16, 3))
+    sums[rows["decision"].to_numpy()] = np.stack([rows[c].to_numpy() for c in names[1:]], 1)
+    sums = sums.reshape(256, 256, 3)
+    split, whole = sums[..., :2], sums[..., :2].sum(0)
+    mixed, weight = _mixed(_block(split), sums[..., 2])
+    _, root = _mixed(_block(whole), mixed.sum(0))
+    chances = Chances(np.zeros(256), np.ones(256), np.full(256, 0.5)).longer(whole, root).longer(split, weight)
+    byte, cost = np.arange(256), np.zeros((256, 256))
+    for bit in range(8):
+        zero = chances.zero[:, 1 << bit | byte >> 8 - bit]
+        cost += np.log10(np.where(byte >> 7 - bit & 1, 1 - zero, zero))
+    return ContextTree(chances, cost)
+
+
+def _unpacked(texts: pa.Table) -> list[bytes]:
+    return [zlib.decompress(t) for t in texts["_text"].to_pylist()]
+
+
+def _different(texts: list[bytes]) -> np.ndarray:
+    return np.unique(np.concatenate([gram_counts(c)[0] for c in _chunks(texts)]))
+
+
+def _with_scores(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Replace _text (compressed, as it is moved twice) and _size by score. Texts are dealt into
+    buckets, each of which asks once for the costs of its different runs and gets them in the
+    same order."""
+    tree = rows.sparkSession.sparkContext.broadcast(train(counts))
+    size = rows.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
+    rows = rows.drop("_size").withColumn("_bucket", F.pmod(F.xxhash64("_row"), F.lit(size // BUCKET + 1)))
+
+    def asked(texts: pa.Table) -> pa.Table:
+        blocks = _blocks(_different(_unpacked(texts)))
+        return pa.table([pa.repeat(texts["_bucket"][0], len(blocks[0])), *blocks], ["_bucket", "head", "tails"])
+
+    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, n in _groups(batches):
+            found = run_costs(tree.value, grams, n).astype(np.float32)
+            yield pa.RecordBatch.from_arrays(_blocks(grams, found), ["head", "tails", "costs"])
+
+    def priced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = cost = None
+        for batch in batches:
+            buckets, heads, found = [], [], []
+            for bucket, head, tails, costs in zip(*(c.to_pylist() for c in batch.columns)):
+                if costs is not None:  # comes before the buckets that ask for it
+                    known, cost = np.frombuffer(tails, np.uint32), np.frombuffer(costs, np.float32)
+                else:
+                    buckets.append(bucket)
+                    heads.append(head)
+                    found.append(cost[np.searchsorted(known, np.frombuffer(tails, np.uint32))].tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(heads, pa.int64()),
+                                              pa.array(found, pa.binary())], ["_bucket", "head", "costs"])
+
+    def score(texts: pa.Table, runs: pa.Table) -> pa.Table:
+        data = _unpacked(texts)
+        grams = _different(data)
+        cost = np.frombuffer(b"".join(runs.sort_by("head")["costs"].to_pylist()), np.float32)
+        found = []
+        for chunk in _chunks(data, STEP):
+            logs = cost[np.searchsorted(grams, byte_runs(chunk))]
+            sizes = np.array([len(t) + 1 for t in chunk])
+            found.append(np.add.reduceat(logs, np.cumsum(sizes) - sizes, dtype=np.float64))
+        return texts.drop_columns(["_text", "_bucket"]).append_column("score", pa.array(np.concatenate(found)))
+
+    wanted = stored(rows.select("_bucket", "_text").groupBy("_bucket")
+                    .applyInArrow(asked, "_bucket long, head long, tails binary"))
+    runs = _learnt(counts).unionByName(
+        wanted.select(F.shiftleft("head", 32).alias("gram"), "tails", F.lit(0).cast("long").alias("n")))
+    known = stored(_dealt(runs).mapInArrow(costs, "head long, tails binary, costs binary"))
+    answers = (known.select(F.lit(-1).cast("long").alias("_bucket"), "head", "tails", "costs")
+               .unionByName(wanted.withColumn("costs", F.lit(None).cast("binary")))
+               .repartition("head").sortWithinPartitions("head", "_bucket")
+               .mapInArrow(priced, "_bucket long, head long, costs binary"))
+    schema = T.StructType([*(f for f in rows.schema if f.name not in ("_text", "_bucket")),
+                           T.StructField("score", T.DoubleType())])
+    return rows.groupBy("_bucket").cogroup(answers.groupBy("_bucket")).applyInArrow(score, schema)
 
 
 def scored(docs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -238,13 +377,13 @@ def scored(docs: DataFrame, counts: DataFrame) -> DataFrame:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = words.where(F.col("n") >= total / FREQUENT).toArrow()  # at most FREQUENT words
     sent = docs.sparkSession.sparkContext.broadcast(
-        (train(counts), dict(zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + 1.0).tolist()))))
+        dict(zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + 1.0).tolist())))
     kept = [c for c in docs.columns if c.lower() not in ("text", *RESULTS)]
-    schema = pa.schema([("score", pa.float64()), ("n_tokens", pa.int64()), ("_n_found", pa.int64()),
-                        ("_found", pa.float64()), ("_rare", pa.list_(pa.binary()))])
+    schema = pa.schema([("_text", pa.binary()), ("_size", pa.int64()), ("n_tokens", pa.int64()),
+                        ("_n_found", pa.int64()), ("_found", pa.float64()), ("_rare", pa.list_(pa.binary()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known = sent.value
+        known = sent.value
         for batch in slices(batches):
             texts = [_bytes(t) for t in batch.column("text").to_pylist()]
             rows = []
@@ -252,8 +391,9 @@ def scored(docs: DataFrame, counts: DataFrame) -> DataFrame:
                 tokens = [*text.split(), END.encode()]
                 logs = list(map(known.get, tokens))
                 rare = [w for w, x in zip(tokens, logs) if x is None]
-                rows.append((len(tokens), len(tokens) - len(rare), sum(filter(None, logs)), rare))
-            columns = [[x for chunk in _chunks(texts) for x in tree.score(chunk)], *(zip(*rows) if rows else [[]] * 4)]
+                rows.append((zlib.compress(text, 1), len(text), len(tokens), len(tokens) - len(rare),
+                             sum(filter(None, logs)), rare))
+            columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), *(pa.array(c, f.type) for c, f in zip(columns, schema))],
                 [*kept, *schema.names])
@@ -262,7 +402,7 @@ def scored(docs: DataFrame, counts: DataFrame) -> DataFrame:
     rows = stored(docs.mapInArrow(run, out).withColumn("_row", F.monotonically_increasing_id()))
     others = (rows.select("_row", F.explode("_rare").alias("word")).join(words, "word")
               .groupBy("_row").agg(F.count(F.lit(1)).alias("_n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("_rare_log")))
-    return rows.drop("_rare").join(others, "_row", "left").select(
+    return _with_scores(rows.drop("_rare"), counts).join(others, "_row", "left").select(
         *kept, "score", "n_tokens", (F.col("_n_found") + F.coalesce("_n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("_found") + F.coalesce("_rare_log", F.lit(0.0))

@@ -5,8 +5,9 @@ addresses and numbers in them are invented for the test."""
 from __future__ import annotations
 
 import hashlib
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -135,6 +136,51 @@ def test_tree_gives_a_distribution_and_learns(spark, docs, none):
     assert context_tree.scored(docs, context_tree.counted(none)).count() == docs.count()
 
 
+def tree_scores(known, texts):
+    """log10 probabilities by a plain walk over every context of the known texts."""
+    def decisions(text):
+        data = b"\xff" * 6 + text + b"\xff"
+        return [(data[at - 6:at], 1 << bit | data[at] >> 8 - bit, data[at] >> 7 - bit & 1)
+                for at in range(6, len(data)) for bit in range(8)]
+
+    split, product, weight = defaultdict(lambda: [0, 0]), Counter(), {}
+    for context, before, bit in (x for t in known for x in decisions(t)):
+        for d in range(7):
+            split[context[6 - d:], before][bit] += 1
+    for (context, before), (a, b) in sorted(split.items(), key=lambda x: -len(x[0][0])):
+        own = mixed = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.log(math.pi) - math.lgamma(a + b + 1)
+        if len(context) < 6:
+            mixed = np.logaddexp(own, product[context, before]) - math.log(2)
+        weight[context, before] = math.exp(own - math.log(2) - mixed) if len(context) < 6 else 1
+        if context:
+            product[context[1:], before] += mixed
+    for text in texts:
+        total = 0
+        for context, before, bit in decisions(text):
+            sure, left, zero = 0, 1, 0.5
+            for key in ((context[6 - d:], before) for d in range(7)):
+                if key not in split:
+                    break
+                own = (split[key][0] + 0.5) / (sum(split[key]) + 1)
+                sure, left = sure + left * weight[key] * own, left * (1 - weight[key])
+                zero = sure + left * own
+            total += math.log10(1 - zero if bit else zero)
+        yield total
+
+
+def test_tree_learns_from_every_context(spark, monkeypatch):
+    letters = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyz ", k=13_000))  # over 40,000 contexts
+    known = [letters[:9000], letters[9000:], made_up(4, 50), "", made_up(4, 50)]
+    texts = [*known, letters[4000:4200], "Fluß, neu", made_up(6, 30)]
+    monkeypatch.setattr(context_tree, "RUNS", 500)
+    monkeypatch.setattr(context_tree, "BUCKET", 5000)
+    counts = context_tree.counted(spark.createDataFrame([(t,) for t in known], "text string"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in context_tree.scored(docs, counts).collect()}
+    expected = tree_scores([t.encode() for t in known], [t.encode().lower() for t in texts])
+    assert np.allclose([got[i] for i in range(len(texts))], list(expected), rtol=1e-5)
+
+
 def test_languages_are_told_apart(spark, none):
     texts = {"en": "the of and that with this from have", "de": "der und nicht eine auch sich werden über"}
     rows = [(i, made_up(i, 40, texts[k]), k) for i in range(60) for k in [("en", "de")[i % 2]]]
