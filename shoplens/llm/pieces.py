@@ -7,7 +7,8 @@ names the tokens that end at a position, and the one compatible with the last
 token of what precedes it is stored. The ids are then read off backwards.
 
 No token has a space after another character, so texts are cut before spaces and
-each different part is encoded once while it stays in a worker's memory.
+each different part is encoded once while it stays in a worker's memory. Short parts
+are merged pair by pair, which is faster for them than the table.
 """
 
 from __future__ import annotations
@@ -60,14 +61,17 @@ class PieceTable(dict):
 
     def merged(self, text: str) -> list[str]:
         """The encoding of a short text by merging the best pair again and again."""
-        parts = list(text)
-        while True:
-            best = max(((self.score[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                        if a + b in self.score), default=None)
-            if best is None:
-                return parts
-            i = -best[1]
+        parts, score, none = list(text), self.score.get, float("-inf")
+        scores = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > none:
+            i = scores.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], none)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], none)
+        return parts
 
     def compatible(self, left: str, right: str) -> bool:
         key = (left, right)
@@ -99,7 +103,7 @@ class PieceTable(dict):
 
     def __missing__(self, part: str) -> bytes:
         ids: list[int] = []
-        for piece in self.pieces(part):
+        for piece in self.merged(part) if len(part) <= LONGEST else self.pieces(part):
             if piece in self.id:
                 ids.append(self.id[piece])
             else:

@@ -136,6 +136,14 @@ def test_tree_gives_a_distribution_and_learns(spark, docs, none):
     assert context_tree.scored(docs, context_tree.counted(none)).count() == docs.count()
 
 
+def test_short_parts_are_merged_like_long_ones():
+    table = pieces.PieceTable(pieces.read_model())
+    letters = random.Random(7)
+    for size in range(1, 40):
+        part = pieces.SPACE + "".join(letters.choices("etaoinshrdlu.-Fß京", k=size))
+        assert table.merged(part) == table.pieces(part)
+
+
 def tree_scores(known, texts):
     """log10 probabilities by a plain walk over every context of the known texts."""
     def decisions(text):
