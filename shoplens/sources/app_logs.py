@@ -9,6 +9,8 @@ is a JSON object with ``type`` exactly ``startup`` / ``event`` and a non-empty
 
 Duplicates are dropped after the rows are projected to the columns a job
 needs, so the de-duplicating shuffle carries small rows, never whole bodies.
+Few posts have copies, so rows are dealt out by ``post_id`` first and compared
+there: looking for copies before the shuffle would sort every part of the input.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import epoch_millis, utc_date_of_millis, utc_hour_of_millis
 from shoplens.functions.json import parse_record
+from shoplens.session import shuffle_parts
 
 STARTUP = "startup"
 EVENT = "event"
@@ -67,6 +70,11 @@ def classify_posts(raw: DataFrame) -> DataFrame:
     )
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """One row per ``post_id``."""
+    return rows.repartition(shuffle_parts(rows.sparkSession), "post_id").dropDuplicates(["post_id"])
+
+
 def _typed(raw: DataFrame, kind: str, fields: list[str], columns: list[str],
            dedup: bool) -> DataFrame:
     posts = classify_posts(raw).where(F.col("kind") == kind)
@@ -74,7 +82,7 @@ def _typed(raw: DataFrame, kind: str, fields: list[str], columns: list[str],
         "post_id", *[F.col(f"rec.{name}").alias(name) for name in fields],
         "ts", "log_date", "log_hour",
     ).select(*columns)
-    return typed.dropDuplicates(["post_id"]) if dedup else typed
+    return _once(typed) if dedup else typed
 
 
 def startups(raw: DataFrame, dedup: bool = True) -> DataFrame:
@@ -102,7 +110,7 @@ def activity(raw: DataFrame, dedup: bool = True) -> DataFrame:
         F.when(F.col("kind") == EVENT, F.col("rec.evid")).alias("evid"),
         "ts", "log_date",
     )
-    return rows.dropDuplicates(["post_id"]) if dedup else rows
+    return _once(rows) if dedup else rows
 
 
 def log_rejects(raw: DataFrame) -> DataFrame:

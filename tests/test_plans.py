@@ -11,6 +11,8 @@ import tempfile
 import pytest
 
 from shoplens.plans import commerce, device_activity, logs, search
+from shoplens.sources import app_logs
+from shoplens.sources.tables import APP_LOG_POSTS, read_table
 from shoplens.streaming.store import KeyedTable
 
 JOBS = [device_activity.daily_active_devices, device_activity.dau_by_day, device_activity.device_sessions,
@@ -39,6 +41,16 @@ def test_only_needed_columns_are_read(spark, sf001):
     assert schemas and all("before_rows" not in line for line in schemas)
 
 
+@pytest.mark.parametrize("rows", [app_logs.activity, app_logs.events, app_logs.startups], ids=lambda f: f.__name__)
+def test_copies_of_posts_are_dropped_in_small_parts_after_one_shuffle(spark, sf001, rows):
+    """Nothing is sorted before the shuffle, and its parts aren't put together."""
+    plan = _plan(rows(read_table(spark, sf001, APP_LOG_POSTS)))
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
+    tree = plan.split("\n\n")[0]
+    assert tree.index("Aggregate") < tree.index("Exchange") and "Sort" not in tree[tree.index("Exchange"):]
+
+
 def test_keyed_table_prunes_days_and_ignores_replays(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
     table = KeyedTable(path, ("id",), ("v",), "day")
