@@ -10,6 +10,7 @@ import tempfile
 
 import pytest
 
+from shoplens.operators import alerts
 from shoplens.plans import commerce, device_activity, logs, search
 from shoplens.sources import app_logs
 from shoplens.sources.tables import APP_LOG_POSTS, read_table
@@ -51,6 +52,13 @@ def test_copies_of_posts_are_dropped_in_small_parts_after_one_shuffle(spark, sf0
     assert tree.index("Aggregate") < tree.index("Exchange") and "Sort" not in tree[tree.index("Exchange"):]
 
 
+def test_events_of_windows_are_sorted_in_small_parts(spark, sf001):
+    events = app_logs.events(read_table(spark, sf001, APP_LOG_POSTS), dedup=False)
+    plan = _plan(alerts.device_window_activity(events))
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
+
+
 def test_keyed_table_prunes_days_and_ignores_replays(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
     table = KeyedTable(path, ("id",), ("v",), "day")
