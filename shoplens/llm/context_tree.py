@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoplens.llm.corpus import documents, remainder, slices
-from shoplens.session import stored
+from shoplens.session import stored, stored_for_now
 
 DEPTH = 6
 #: Contexts of at least so many bytes are weighted in groups that share these bytes.
@@ -352,15 +352,16 @@ def _with_scores(rows: DataFrame, counts: DataFrame) -> DataFrame:
             found.append(np.add.reduceat(logs, np.cumsum(sizes) - sizes, dtype=np.float64))
         return texts.drop_columns(["_text", "_bucket"]).append_column("score", pa.array(np.concatenate(found)))
 
-    wanted = stored(rows.select("_bucket", "_text").groupBy("_bucket")
-                    .applyInArrow(asked, "_bucket long, head long, tails binary"))
-    runs = _learnt(counts).unionByName(
-        wanted.select(F.shiftleft("head", 32).alias("gram"), "tails", F.lit(0).cast("long").alias("n")))
-    known = stored(_dealt(runs).mapInArrow(costs, "head long, tails binary, costs binary"))
-    answers = (known.select(F.lit(-1).cast("long").alias("_bucket"), "head", "tails", "costs")
-               .unionByName(wanted.withColumn("costs", F.lit(None).cast("binary")))
-               .repartition("head").sortWithinPartitions("head", "_bucket")
-               .mapInArrow(priced, "_bucket long, head long, costs binary"))
+    # Questions and costs are large; their files go as soon as the answers are written.
+    with stored_for_now(rows.select("_bucket", "_text").groupBy("_bucket")
+                        .applyInArrow(asked, "_bucket long, head long, tails binary")) as wanted:
+        runs = _learnt(counts).unionByName(
+            wanted.select(F.shiftleft("head", 32).alias("gram"), "tails", F.lit(0).cast("long").alias("n")))
+        with stored_for_now(_dealt(runs).mapInArrow(costs, "head long, tails binary, costs binary")) as known:
+            answers = stored(known.select(F.lit(-1).cast("long").alias("_bucket"), "head", "tails", "costs")
+                             .unionByName(wanted.withColumn("costs", F.lit(None).cast("binary")))
+                             .repartition("head").sortWithinPartitions("head", "_bucket")
+                             .mapInArrow(priced, "_bucket long, head long, costs binary"))
     schema = T.StructType([*(f for f in rows.schema if f.name not in ("_text", "_bucket")),
                            T.StructField("score", T.DoubleType())])
     return rows.groupBy("_bucket").cogroup(answers.groupBy("_bucket")).applyInArrow(score, schema)
@@ -373,7 +374,7 @@ def scored(docs: DataFrame, counts: DataFrame) -> DataFrame:
     texts are scored as their end alone; repeated rows are scored one by one; with
     no training texts every byte is equally likely. Columns of the documents that bear
     one of these names are replaced."""
-    words = counts.where(F.col("word").isNotNull()).select("word", "n")
+    words = stored(counts.where(F.col("word").isNotNull()).select("word", "n"))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = words.where(F.col("n") >= total / FREQUENT).toArrow()  # at most FREQUENT words
     sent = docs.sparkSession.sparkContext.broadcast(
@@ -413,6 +414,6 @@ def text_scores(spark: SparkSession, base: str) -> DataFrame:
     """Score every document; a seventh of them is held out from learning."""
     docs = documents(spark, base)
     held_out = remainder(F.col("doc_id"), 7) == 2
-    counts = stored(counted(docs.where(~held_out)))
-    return (scored(docs.select("doc_id", held_out.alias("held_out"), "text"), counts)
-            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+    with stored_for_now(counted(docs.where(~held_out))) as counts:
+        return (scored(docs.select("doc_id", held_out.alias("held_out"), "text"), counts)
+                .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))

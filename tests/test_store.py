@@ -17,6 +17,7 @@ from shoplens.operators.users import PERSONAL
 from shoplens.plans import commerce
 from shoplens.streaming import jobs, store
 from shoplens.streaming.sources import CHANGES_SCHEMA, landing_stream
+from shoplens.session import stored, stored_for_now
 from shoplens.streaming.store import Folders, KeyedTable
 
 ONCE = {"availableNow": True}
@@ -174,3 +175,11 @@ def test_a_line_without_order_gets_its_row_after_300_seconds(spark, scratch_dir)
         stored = {**files(kept), **files(sales), **files(images)}
         assert not any(b"Annabella" in content or b"u1" in content for content in stored.values())
     assert jobs.orders_table(kept).read(spark).agg(F.sum("total_amount")).first()[0] == 15
+
+
+def test_files_of_passing_steps_are_removed(spark):
+    with stored_for_now(spark.range(5)) as rows:
+        kept, files = stored(rows.where("id > 1")), [f.removeprefix("file:") for f in rows.inputFiles()]
+        assert files and all(os.path.exists(f) for f in files)
+    assert not any(os.path.exists(f) for f in files)
+    assert kept.count() == 3
