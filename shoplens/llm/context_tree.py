@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,54 +73,58 @@ def byte_runs(texts: list[bytes]) -> np.ndarray:
     """For every byte and end of the texts in order, the DEPTH bytes before it, the
     nearest highest, and the byte itself lowest."""
     edge = EDGE * DEPTH
-    flat = np.frombuffer(edge + b"".join(t + edge for t in texts), np.uint8)
-    sizes = np.array([len(t) for t in texts], np.int64)
-    starts = DEPTH + np.cumsum(sizes + DEPTH) - sizes - DEPTH
-    counted = np.zeros(len(flat) + 1, np.int8)
-    counted[starts] += 1
-    counted[starts + sizes + 1] -= 1
-    use = np.cumsum(counted[:-1], dtype=np.int8)[DEPTH:] > 0
-    grams = flat[DEPTH:][use].astype(np.int64)
-    for k in range(1, DEPTH + 1):
-        part = flat[DEPTH - k:len(flat) - k][use].astype(np.int64)
-        part <<= 8 * (DEPTH + 1 - k)
-        grams |= part
-    return grams
+    flat = np.frombuffer(b"\0" + edge + b"".join(t + edge for t in texts), np.uint8)
+    eights = np.ndarray(len(flat) - 7, "<i8", flat, strides=(1,))  # the byte itself highest, one too many lowest
+    ends = np.cumsum([len(t) + DEPTH for t in texts], dtype=np.int64) - DEPTH
+    use = np.ones(len(eights), bool)
+    use[(ends[:, None] + np.arange(1, DEPTH)).ravel()] = False
+    return eights[use] & (1 << 56) - 256 | flat[7:][use]
+
+
+def _heads(keys: np.ndarray) -> np.ndarray:
+    """Where each different key of a sorted array begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
 
 
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different keys of a sorted array and the sums of their counts."""
-    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    heads = _heads(keys)
     return keys[heads], np.add.reduceat(n, heads)
 
 
 def gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Different ``byte_runs`` and their counts."""
     grams = np.sort(byte_runs(texts))
-    return _summed(grams, np.ones(len(grams), np.int64))
+    heads = _heads(grams)
+    return grams[heads], np.diff(heads, append=len(grams))
 
 
 def counted(docs: DataFrame) -> DataFrame:
-    """(gram, word, n): counts of byte runs (word is null) and of words."""
-    schema = pa.schema([("gram", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
+    """(head, tails, times, word, n): counts of byte runs, in ``_blocks``, and of words.
+    The other columns are null."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4000):
-            texts = [_bytes(t) for t in batch.column("text").to_pylist()]
-            for chunk in _chunks(texts):
-                grams, n = gram_counts(chunk)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.nulls(len(grams), pa.binary()), pa.array(n)],
-                                                 schema=schema)
-            words: Counter[bytes] = Counter()
-            for text in texts:
-                words.update(text.split())
-            words[END.encode()] = len(texts)
+            for chunk in _chunks([_bytes(t) for t in batch.column("text").to_pylist()]):
+                yield pa.RecordBatch.from_arrays(_blocks(*gram_counts(chunk)), ["head", "tails", "times"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, n in _groups(batches):
+            yield pa.RecordBatch.from_arrays(_blocks(grams, n), ["head", "tails", "times"])
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 4000):
+            found: Counter[bytes] = Counter()
+            for text in batch.column("text").to_pylist():
+                found.update(_bytes(text).split())
+            found[END.encode()] = batch.num_rows
             yield pa.RecordBatch.from_arrays([
-                pa.nulls(len(words), pa.int64()), pa.array(list(words), pa.binary()),
-                pa.array(list(words.values()), pa.int64())], schema=schema)
+                pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
-    return (docs.select("text").mapInArrow(run, "gram long, word binary, n long")
-            .groupBy("gram", "word").agg(F.sum("n").alias("n")))
+    texts, blocks = docs.select("text"), "head long, tails binary, times binary"
+    numbers = texts.mapInArrow(words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (_dealt(texts.mapInArrow(runs, blocks)).mapInArrow(merged, blocks)
+            .unionByName(numbers, allowMissingColumns=True))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -225,11 +230,12 @@ def run_costs(tree: ContextTree, grams: np.ndarray, n: np.ndarray) -> np.ndarray
 
 def _blocks(grams: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
     """Sorted runs as (head, tails): one row for all with the same upper three bytes, with the
-    other four in a binary value, and the same cut of further columns of four bytes a run."""
-    heads = np.flatnonzero(np.append(True, grams[1:] >> 32 != grams[:-1] >> 32)) if len(grams) else grams
-    ends = pa.py_buffer((np.append(heads, len(grams)) * 4).astype(np.int32))
+    other four in a binary value, and the same cut of further columns of numbers."""
+    heads = _heads(grams >> 32) if len(grams) else grams
+    ends = np.append(heads, len(grams))
     return [pa.array(grams[heads] >> 32), *(
-        pa.Array.from_buffers(pa.binary(), len(heads), [None, ends, pa.py_buffer(c)])
+        pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer((ends * c.itemsize).astype(np.int32)),
+                                                        pa.py_buffer(c)])
         for c in (grams.astype(np.uint32), *columns))]
 
 
@@ -245,11 +251,11 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         return _summed(grams[order], n[order])
 
     for batch in batches:
-        gram, tail, n = (batch.column(c) for c in ("gram", "tails", "n"))
-        tails = tail.to_pylist()
-        times = np.array([len(t) // 4 for t in tails], np.int64)
-        held.append((np.repeat(gram.to_numpy(), times) | np.frombuffer(b"".join(tails), np.uint32),
-                     np.repeat(n.to_numpy(), times)))
+        tails, times = (batch.column(c).to_pylist() for c in ("tails", "times"))
+        sizes = np.array([len(t) // 4 for t in tails], np.int64)
+        heads = np.repeat(batch.column("head").to_numpy() << 32, sizes)
+        held.append((heads | np.frombuffer(b"".join(tails), np.uint32),
+                     np.frombuffer(b"".join(n or bytes(2 * len(t)) for t, n in zip(tails, times)), np.int64)))
         size += len(held[-1][0])
         if size >= wanted:
             grams, n = merged()
@@ -263,13 +269,14 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
 
 def _learnt(counts: DataFrame) -> DataFrame:
-    """The runs of ``counted`` texts as (gram, tails, n); a tail of zeros leaves a run as it is."""
-    return counts.where(F.col("gram").isNotNull()).select("gram", F.lit(bytes(4)).alias("tails"), "n")
+    """The runs of ``counted`` texts as (head, tails, times)."""
+    return counts.where(F.col("head").isNotNull()).select("head", "tails", "times")
 
 
 def _dealt(runs: DataFrame) -> DataFrame:
-    """(gram, tails, n) in order, with all runs that share the last SHARED bytes of context in one place."""
-    return runs.repartition(F.shiftright("gram", 8 * (DEPTH + 1 - SHARED))).sortWithinPartitions("gram")
+    """(head, tails, times) in order, with all runs that share the last SHARED bytes of context in
+    one place. Runs without times count as 0."""
+    return runs.repartition(F.shiftright("head", 8 * (3 - SHARED))).sortWithinPartitions("head")
 
 
 def train(counts: DataFrame) -> ContextTree:
@@ -307,7 +314,8 @@ def _unpacked(texts: pa.Table) -> list[bytes]:
 
 
 def _different(texts: list[bytes]) -> np.ndarray:
-    return np.unique(np.concatenate([gram_counts(c)[0] for c in _chunks(texts)]))
+    grams = np.sort(np.concatenate([gram_counts(c)[0] for c in _chunks(texts)]), kind="stable")
+    return grams[_heads(grams)]
 
 
 def _with_scores(rows: DataFrame, counts: DataFrame) -> DataFrame:
@@ -345,9 +353,9 @@ def _with_scores(rows: DataFrame, counts: DataFrame) -> DataFrame:
         data = _unpacked(texts)
         grams = _different(data)
         cost = np.frombuffer(b"".join(runs.sort_by("head")["costs"].to_pylist()), np.float32)
-        found = []
+        places, found = pd.Index(grams), []  # hashed: most runs come many times, in no order
         for chunk in _chunks(data, STEP):
-            logs = cost[np.searchsorted(grams, byte_runs(chunk))]
+            logs = cost[places.get_indexer(byte_runs(chunk))]
             sizes = np.array([len(t) + 1 for t in chunk])
             found.append(np.add.reduceat(logs, np.cumsum(sizes) - sizes, dtype=np.float64))
         return texts.drop_columns(["_text", "_bucket"]).append_column("score", pa.array(np.concatenate(found)))
@@ -355,8 +363,7 @@ def _with_scores(rows: DataFrame, counts: DataFrame) -> DataFrame:
     # Questions and costs are large; their files go as soon as the answers are written.
     with stored_for_now(rows.select("_bucket", "_text").groupBy("_bucket")
                         .applyInArrow(asked, "_bucket long, head long, tails binary")) as wanted:
-        runs = _learnt(counts).unionByName(
-            wanted.select(F.shiftleft("head", 32).alias("gram"), "tails", F.lit(0).cast("long").alias("n")))
+        runs = _learnt(counts).unionByName(wanted.select("head", "tails"), allowMissingColumns=True)
         with stored_for_now(_dealt(runs).mapInArrow(costs, "head long, tails binary, costs binary")) as known:
             answers = stored(known.select(F.lit(-1).cast("long").alias("_bucket"), "head", "tails", "costs")
                              .unionByName(wanted.withColumn("costs", F.lit(None).cast("binary")))

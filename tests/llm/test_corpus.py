@@ -189,6 +189,23 @@ def test_tree_learns_from_every_context(spark, monkeypatch):
     assert np.allclose([got[i] for i in range(len(texts))], list(expected), rtol=1e-5)
 
 
+def test_runs_are_counted_in_few_rows(spark):
+    texts = [made_up(8, 4000), made_up(9, 4000), made_up(8, 50).upper(), "Fluß", "", None]
+    expected = Counter()
+    for text in texts:
+        data = b"\xff" * 6 + (text or "").encode().lower() + b"\xff"
+        expected.update((data[at - 6:at][::-1], data[at]) for at in range(6, len(data)))
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    rows = context_tree.counted(docs).where("head is not null").collect()
+    got = {}
+    for r in rows:
+        for tail, n in zip(np.frombuffer(r["tails"], np.uint32), np.frombuffer(r["times"], np.int64), strict=True):
+            run = (r["head"] << 32 | int(tail)).to_bytes(7)
+            got[run[:6], run[6]] = n
+    assert got == expected
+    assert len(rows) == len({before[:3] for before, _ in expected}) < len(expected) / 3
+
+
 def test_languages_are_told_apart(spark, none):
     texts = {"en": "the of and that with this from have", "de": "der und nicht eine auch sich werden über"}
     rows = [(i, made_up(i, 40, texts[k]), k) for i in range(60) for k in [("en", "de")[i % 2]]]
